@@ -242,7 +242,10 @@ def read_manifest_datasets(spark: SparkSession, manifest: DataFrame) -> dict[str
     for kind, paths in by_kind.items():
         df = read_tagged(spark, paths, KIND_FORMAT[kind])
         if kind != "products":
-            df = df.withColumn("source_file", F.url_decode(F.col("source_file")))
+            # File metadata paths are URIs with %-escapes; a literal '+' must survive the decoding.
+            df = df.withColumn(
+                "source_file", F.url_decode(F.regexp_replace(F.col("source_file"), r"\+", "%2B"))
+            )
         out[kind] = df
     return out
 
