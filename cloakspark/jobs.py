@@ -157,7 +157,6 @@ def approx_distinct_contacts_per_site_day(spark: SparkSession, tables_dir: str)
         [F.col("site_id"), coarsen.utc_day(F.col("event_date")).alias("event_day")],
         "contact_id",
         out_col="distinct_contacts",
-        rsd=0.01,
     )
 
 

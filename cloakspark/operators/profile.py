@@ -7,33 +7,52 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cloakspark.functions.tokens import token_expr
 
 
+# DataSketches HLL sizes: 2^14 slots give about 0.8% relative standard error, 2^16 about 0.4%.
+GROUP_LG_K = 14
+COLUMN_LG_K = 16
+
+
+def _sketch_value(df: DataFrame, col: str) -> Column:
+    """The value a sketch counts. The sketch skips empty strings, so text gets a one-letter prefix that keeps
+    distinct values distinct and makes '' count like any other value."""
+    if isinstance(df.schema[col].dataType, StringType):
+        return F.concat(F.lit("v"), F.col(col))
+    return F.col(col)
+
+
 def approx_distinct_per_group(
-    df: DataFrame, group_cols: Sequence, col: str, out_col: str = "distinct_count", rsd: float = 0.01
+    df: DataFrame, group_cols: Sequence, col: str, out_col: str = "distinct_count", lg_k: int = GROUP_LG_K
 ) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct non-null ``col`` values per group, as a double.
+    """Estimated distinct non-null ``col`` values per group, as a double.
 
-    HyperLogLog sketches merge, so the estimate is computed partially per task and merged after the shuffle.
-    ``rsd`` is the relative standard deviation; small groups are counted nearly exactly.
+    Built on the DataSketches HLL sketch (``hll_sketch_agg``): it keeps small groups as exact lists of 32-bit
+    coupons and switches to ``2^lg_k`` registers only as a group grows, so small groups are counted exactly
+    instead of suffering the register collisions of plain HyperLogLog. Sketches merge, so each task builds
+    partial sketches and only those cross the shuffle.
     """
-    return df.groupBy(*group_cols).agg(F.approx_count_distinct(col, rsd).cast("double").alias(out_col))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_value(df, col), lg_k))
+    return df.groupBy(*group_cols).agg(estimate.cast("double").alias(out_col))
 
 
 def approx_distinct_columns(
-    tables: Sequence[tuple[str, DataFrame, Sequence[str]]], rsd: float = 0.008
+    tables: Sequence[tuple[str, DataFrame, Sequence[str]]], lg_k: int = COLUMN_LG_K
 ) -> DataFrame:
     """One row per (table, column): ``table_name``, ``column_name`` and the estimated distinct non-null count.
 
-    Each table is scanned once, estimating all of its columns in the same aggregation.
+    Each table is scanned once, sketching all of its columns in the same aggregation.
     """
     parts = []
     for name, df, columns in tables:
-        agg = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns])
+        agg = df.agg(
+            *[F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_value(df, c), lg_k)).alias(c) for c in columns]
+        )
         rows = F.array(
             *[
                 F.struct(
