@@ -4,7 +4,8 @@ Every job takes a SparkSession and the folder that holds the input tables as Par
 ``product_snapshots``, ``reconciled_orders``, ``browse_events``, ``file_listing`` and ``people``. Data rows
 carry ``source_file``, the input file each row was read from, so per-file exports and directory routing work
 on them exactly as on the files themselves (see :func:`cloakspark.plans.exports.read_manifest_datasets` for
-reading real files into that shape).
+reading real files into that shape). A table does not keep the rows of one file together, so per-file
+exports of tables rebalance rows by output folder before writing.
 
 Jobs that write do so under a fresh folder below the session's ``spark.checkpoint.dir`` and return what they
 wrote, read back. Jobs that build surrogates share one stored contact mapping per input folder and session.
@@ -62,7 +63,7 @@ def _export(spark, rows, recipe, label, fmt, header=False) -> DataFrame:
     The returned frame recomputes the recipe from the input rather than listing thousands of small output
     folders; the recipe is deterministic, so it holds exactly the rows written.
     """
-    exports.export_per_source(rows, recipe, fresh_folder(spark, label), fmt, header=header)
+    exports.export_per_source(rows, recipe, fresh_folder(spark, label), fmt, header=header, cluster=True)
     return recipe(rows.drop("source_file"), [])
 
 
@@ -181,7 +182,7 @@ def export_directory_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trimmed Murmur3 export of every selected incoming dataset, with its manifest."""
     return exports.export_directory_trimmed(
         spark, _listing(spark, tables_dir), _datasets(spark, tables_dir), fresh_folder(spark, "dir-trimmed"),
-        ROOT, MARKERS, method="murmur3",
+        ROOT, MARKERS, method="murmur3", cluster=True,
     )
 
 
@@ -189,7 +190,7 @@ def export_directory_trimmed_poly31(spark: SparkSession, tables_dir: str) -> Dat
     """Trimmed poly31 export of every selected incoming dataset, with its manifest."""
     return exports.export_directory_trimmed(
         spark, _listing(spark, tables_dir), _datasets(spark, tables_dir), fresh_folder(spark, "dir-poly31"),
-        ROOT, MARKERS, method="poly31",
+        ROOT, MARKERS, method="poly31", cluster=True,
     )
 
 
@@ -197,14 +198,16 @@ def export_directory_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full-width export of every selected incoming dataset, routed by suffix, with its manifest."""
     return exports.export_directory_full(
         spark, _listing(spark, tables_dir), _datasets(spark, tables_dir), fresh_folder(spark, "dir-full"),
-        ROOT, MARKERS,
+        ROOT, MARKERS, cluster=True,
     )
 
 
 def export_products_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogue rows trimmed to the allowed columns, written as headerless CSV per input file."""
     products = _products(spark, tables_dir)
-    exports.export_per_source(products, recipes.products_trimmed, fresh_folder(spark, "products"), "csv")
+    exports.export_per_source(
+        products, recipes.products_trimmed, fresh_folder(spark, "products"), "csv", cluster=True
+    )
     return recipes.products_trimmed(products.drop("source_file"))
 
 
@@ -212,7 +215,8 @@ def export_products_passthrough(spark: SparkSession, tables_dir: str) -> DataFra
     """Catalogue rows copied unchanged, written as CSV with header per input file."""
     products = _products(spark, tables_dir)
     exports.export_per_source(
-        products, recipes.products_passthrough, fresh_folder(spark, "products-copy"), "csv", header=True
+        products, recipes.products_passthrough, fresh_folder(spark, "products-copy"), "csv", header=True,
+        cluster=True,
     )
     return recipes.products_passthrough(products)
 

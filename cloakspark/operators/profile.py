@@ -90,7 +90,9 @@ def token_collisions(
     )
 
 
-def join_coverage(left: DataFrame, right: DataFrame, col: str, method: str = "murmur3", cast: str = "bigint") -> DataFrame:
+def join_coverage(
+    left: DataFrame, right: DataFrame, col: str, method: str = "murmur3", cast: str = "bigint"
+) -> DataFrame:
     """How well two tables still join on ``col`` before and after tokenization; one row.
 
     ``*_contacts`` count distinct non-null values of ``col`` in the left table, the right table and both;
@@ -104,7 +106,9 @@ def join_coverage(left: DataFrame, right: DataFrame, col: str, method: str = "mu
         F.inline(
             F.array(
                 F.struct(F.lit("id").alias("kind"), F.col("v").cast("bigint").alias("value")),
-                F.struct(F.lit("token").alias("kind"), token_expr(F.col("v"), method, cast).cast("bigint").alias("value")),
+                F.struct(
+                    F.lit("token").alias("kind"), token_expr(F.col("v"), method, cast).cast("bigint").alias("value")
+                ),
             )
         ),
         "l",

@@ -92,7 +92,9 @@ def surrogate_lookup(
     else:
         spread = F.when(
             key.isNull(),
-            F.concat(F.lit("\u0000"), F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(NULL_SPREAD)).cast("string")),
+            F.concat(
+                F.lit("\u0000"), F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(NULL_SPREAD)).cast("string")
+            ),
         ).otherwise(key)
         joined = df.withColumn("_join_key", spread).join(m, F.col("_join_key") == F.col("_map_key"), "left")
     token: Column = (

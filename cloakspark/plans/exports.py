@@ -135,11 +135,13 @@ def export_routed(
     kind_recipes: Mapping[str, tuple[Recipe, bool]],
     source_col: str = "source_file",
     resume: bool = False,
+    cluster: bool = False,
 ) -> DataFrame:
     """Write every exported entry of ``manifest`` with its kind's recipe and return the final manifest.
 
     ``datasets`` maps a kind to its rows, each tagged with ``source_col``. Kinds without exported entries are
-    not read.
+    not read. Set ``cluster`` when the rows of one file may be spread anywhere in a dataset (see
+    ``write_per_source``).
     """
     summary = manifest.groupBy().agg(
         F.max(F.when(F.col("action") == "error", 1).otherwise(0)).alias("errors"),
@@ -173,7 +175,7 @@ def export_routed(
         shaped = recipe(tagged, [OUTPUT_NAME])
         mode = _check_target(spark, target, resume)
         if mode is not None:
-            write_per_source(shaped, target, fmt, mode=mode, header=header)
+            write_per_source(shaped, target, fmt, mode=mode, header=header, cluster=cluster)
         counts.append(shaped.groupBy(OUTPUT_NAME).agg(F.count(F.lit(1)).alias("_rows")))
 
     final = manifest
@@ -204,6 +206,7 @@ def export_directory_trimmed(
     markers: Sequence[str] | None = None,
     method: str = "murmur3",
     resume: bool = False,
+    cluster: bool = False,
 ) -> DataFrame:
     """Trimmed, tokenized export of the selected direct children of ``root``; returns the manifest.
 
@@ -211,7 +214,9 @@ def export_directory_trimmed(
     orders and browse recipes.
     """
     manifest = route_trimmed(direct_children(listing, root, markers))
-    return export_routed(spark, manifest, datasets, out_dir, root, trimmed_recipes(method), resume=resume)
+    return export_routed(
+        spark, manifest, datasets, out_dir, root, trimmed_recipes(method), resume=resume, cluster=cluster
+    )
 
 
 def export_directory_full(
@@ -222,10 +227,13 @@ def export_directory_full(
     root: str = DEFAULT_ROOT,
     markers: Sequence[str] | None = None,
     resume: bool = False,
+    cluster: bool = False,
 ) -> DataFrame:
     """Full-width export routed by suffix alone: CSV copied with header, Parquet and Avro with poly31 tokens."""
     manifest = route_full(direct_children(listing, root, markers))
-    return export_routed(spark, manifest, datasets, out_dir, root, full_recipes(), resume=resume)
+    return export_routed(
+        spark, manifest, datasets, out_dir, root, full_recipes(), resume=resume, cluster=cluster
+    )
 
 
 def read_manifest_datasets(spark: SparkSession, manifest: DataFrame) -> dict[str, DataFrame]:
@@ -258,7 +266,9 @@ def export_per_source(
     header: bool = False,
     source_col: str = "source_file",
     mode: str = "errorifexists",
+    cluster: bool = False,
 ) -> None:
-    """Apply ``recipe`` and write one output folder per input file, in one job."""
+    """Apply ``recipe`` and write one output folder per input file, in one job (see ``write_per_source`` for
+    ``cluster``)."""
     shaped = recipe(rows.withColumn(OUTPUT_NAME, output_name(F.col(source_col))).drop(source_col), [OUTPUT_NAME])
-    write_per_source(shaped, out_dir, fmt, mode=mode, header=header)
+    write_per_source(shaped, out_dir, fmt, mode=mode, header=header, cluster=cluster)

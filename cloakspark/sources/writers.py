@@ -56,12 +56,21 @@ def write_per_source(
     source_col: str = "source_file",
     mode: str = "errorifexists",
     header: bool = False,
+    cluster: bool = False,
 ) -> None:
     """Write ``df`` with one output folder per distinct ``source_col`` value, in one job.
 
     ``source_col`` is replaced by :data:`OUTPUT_NAME`, the partition column. If ``df`` already holds
     :data:`OUTPUT_NAME`, that column is used as is.
+
+    Rows read from the files themselves arrive grouped by file, so each task writes the folders of the files it
+    read and nothing is shuffled. Set ``cluster`` when the rows of one file may be spread anywhere in the input
+    (a table of rows tagged with their file): the rows are then rebalanced by output name first, so each folder
+    is written by one task, or by the few tasks adaptive execution splits a large file into, instead of every
+    task writing a small file into every folder whose rows it holds.
     """
     if OUTPUT_NAME not in df.columns:
         df = df.withColumn(OUTPUT_NAME, output_name(source_col)).drop(source_col)
+    if cluster:
+        df = df.hint("rebalance", OUTPUT_NAME)
     _writer(df, fmt, mode, header).partitionBy(OUTPUT_NAME).save(out_dir)

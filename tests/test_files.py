@@ -106,7 +106,8 @@ def test_csv_files_with_reordered_headers_bind_by_name(spark):
 
 def test_write_per_source_makes_one_folder_per_input(spark):
     out = f"{_scratch()}/out"
-    df = _browse(spark).withColumn("source_file", F.when(F.col("contact_id") == 1, "/in/a.avro").otherwise("/in/b.avro"))
+    which = F.when(F.col("contact_id") == 1, "/in/a.avro").otherwise("/in/b.avro")
+    df = _browse(spark).withColumn("source_file", which)
     writers.write_per_source(df, out, "avro")
     names = sorted(n for n in os.listdir(out) if not n.startswith(("_", ".")))
     assert names == ["output_name=_in_a.avro", "output_name=_in_b.avro"]
