@@ -28,14 +28,27 @@ from cloakspark.sources.formats import SPARK_FORMAT
 from cloakspark.sources.paths import is_complete
 from cloakspark.streaming import jobs as streaming
 
-ROOT = exports.DEFAULT_ROOT
-MARKERS: list[str] = []
+# Where the listed incoming files sit and which path markers select them. The listing table is taken of this
+# folder; a session can point the jobs elsewhere with the two settings below (markers comma-separated).
+ROOT_CONF = "spark.cloakspark.incomingRoot"
+MARKERS_CONF = "spark.cloakspark.incomingMarkers"
+DEFAULT_ROOT = "/data/deid/incoming"
 SEED_CONF = "spark.cloakspark.surrogateSeed"
 
 ORDER_COPY_KEY = ["topic", "partition", "offset"]
 BROWSE_COPY_KEY = ["event_uuid"]
 
 
+def incoming_root(spark: SparkSession) -> str:
+    """The incoming folder the listing describes."""
+    return (spark.conf.get(ROOT_CONF, None) or DEFAULT_ROOT).rstrip("/")
+
+
+def incoming_markers(spark: SparkSession) -> list[str]:
+    """Substrings every selected incoming path must contain; none selects all."""
+    return [m for m in (spark.conf.get(MARKERS_CONF, None) or "").split(",") if m]
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table of the folder."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -182,7 +195,7 @@ def export_directory_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trimmed Murmur3 export of every selected incoming dataset, with its manifest."""
     return exports.export_directory_trimmed(
         spark, _listing(spark, tables_dir), _datasets(spark, tables_dir), fresh_folder(spark, "dir-trimmed"),
-        ROOT, MARKERS, method="murmur3", cluster=True,
+        incoming_root(spark), incoming_markers(spark), method="murmur3", cluster=True,
     )
 
 
@@ -190,7 +203,7 @@ def export_directory_trimmed_poly31(spark: SparkSession, tables_dir: str) -> Dat
     """Trimmed poly31 export of every selected incoming dataset, with its manifest."""
     return exports.export_directory_trimmed(
         spark, _listing(spark, tables_dir), _datasets(spark, tables_dir), fresh_folder(spark, "dir-poly31"),
-        ROOT, MARKERS, method="poly31", cluster=True,
+        incoming_root(spark), incoming_markers(spark), method="poly31", cluster=True,
     )
 
 
@@ -198,7 +211,7 @@ def export_directory_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full-width export of every selected incoming dataset, routed by suffix, with its manifest."""
     return exports.export_directory_full(
         spark, _listing(spark, tables_dir), _datasets(spark, tables_dir), fresh_folder(spark, "dir-full"),
-        ROOT, MARKERS, cluster=True,
+        incoming_root(spark), incoming_markers(spark), cluster=True,
     )
 
 
@@ -317,12 +330,13 @@ def tokenize_any_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_path_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Direct children of the incoming folder whose path holds every marker."""
-    return listing_ops.direct_children(_listing(spark, tables_dir), ROOT, MARKERS).select("path", "is_dir")
+    listing = _listing(spark, tables_dir)
+    return listing_ops.direct_children(listing, incoming_root(spark), incoming_markers(spark)).select("path", "is_dir")
 
 
 def scan_recursive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data files at any depth below the incoming folder, by case-sensitive extension."""
-    return listing_ops.find_by_extension(_listing(spark, tables_dir), ROOT)
+    return listing_ops.find_by_extension(_listing(spark, tables_dir), incoming_root(spark))
 
 
 def scan_by_extension(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,12 +27,10 @@ from pyspark.sql import functions as F
 
 from cloakspark.plans import recipes
 from cloakspark.sources.listing import direct_children
-from cloakspark.sources.paths import is_complete, path_exists
+from cloakspark.sources.paths import is_complete, is_directory, path_exists, qualify
 from cloakspark.sources.readers import read_tagged
 from cloakspark.sources.writers import OUTPUT_NAME, output_name, write_per_source
 
-DEFAULT_ROOT = "/data/deid/incoming"
-
 # Trimmed export routing: (kind, path marker, case-sensitive suffix). The marker is tested on the whole path.
 TRIMMED_ROUTES = (
     ("products", "product_snapshots", ".csv"),
@@ -202,7 +200,7 @@ def export_directory_trimmed(
     listing: DataFrame,
     datasets: Mapping[str, DataFrame],
     out_dir: str,
-    root: str = DEFAULT_ROOT,
+    root: str,
     markers: Sequence[str] | None = None,
     method: str = "murmur3",
     resume: bool = False,
@@ -224,7 +222,7 @@ def export_directory_full(
     listing: DataFrame,
     datasets: Mapping[str, DataFrame],
     out_dir: str,
-    root: str = DEFAULT_ROOT,
+    root: str,
     markers: Sequence[str] | None = None,
     resume: bool = False,
     cluster: bool = False,
@@ -272,3 +270,29 @@ def export_per_source(
     ``cluster``)."""
     shaped = recipe(rows.withColumn(OUTPUT_NAME, output_name(F.col(source_col))).drop(source_col), [OUTPUT_NAME])
     write_per_source(shaped, out_dir, fmt, mode=mode, header=header, cluster=cluster)
+
+
+def _single_entry(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
+    """A one-entry listing of ``path`` (a file or a dataset folder) and the folder holding it."""
+    qualified = qualify(spark, path.rstrip("/"))
+    entry = spark.createDataFrame([(qualified, is_directory(spark, qualified))], "path string, is_dir boolean")
+    return entry, qualified.rsplit("/", 1)[0]
+
+
+def export_file_trimmed(
+    spark: SparkSession, path: str, out_dir: str, method: str = "murmur3", resume: bool = False
+) -> DataFrame:
+    """Trimmed export of one dataset, routed by its marker and suffix like a directory entry; returns its
+    one-row manifest. An unroutable known suffix writes nothing and reports ``error``."""
+    entry, parent = _single_entry(spark, path)
+    manifest = route_trimmed(entry)
+    datasets = read_manifest_datasets(spark, manifest)
+    return export_routed(spark, manifest, datasets, out_dir, parent, trimmed_recipes(method), resume=resume)
+
+
+def export_file_full(spark: SparkSession, path: str, out_dir: str, resume: bool = False) -> DataFrame:
+    """Full-width export of one dataset, routed by its suffix alone; returns its one-row manifest."""
+    entry, parent = _single_entry(spark, path)
+    manifest = route_full(entry)
+    datasets = read_manifest_datasets(spark, manifest)
+    return export_routed(spark, manifest, datasets, out_dir, parent, full_recipes(), resume=resume)

@@ -220,3 +220,20 @@ def test_file_names_with_plus_and_space_keep_their_rows(spark):
     datasets = exports.read_manifest_datasets(spark, manifest)
     result = exports.export_routed(spark, manifest, datasets, out, q, exports.trimmed_recipes())
     assert [r["rows_written"] for r in result.collect()] == [3]
+
+
+def test_single_file_exports(spark):
+    root = _scratch()
+    _incoming(spark, root)
+    out = _scratch() + "/one"
+    result = exports.export_file_trimmed(spark, f"{root}/a_product_reconciled-orders_1.parquet", out)
+    assert [(r["kind"], r["action"], r["rows_written"]) for r in result.collect()] == [("orders", "exported", 3)]
+    assert spark.read.parquet(f"{out}/orders").count() == 3
+
+    wrong = exports.export_file_trimmed(spark, f"{root}/sub/a_product_snapshots_2.csv", _scratch() + "/x")
+    assert [r["action"] for r in wrong.collect()] == ["exported"]
+
+    full = exports.export_file_full(spark, f"{root}/a_browse-data_processed_1.avro", _scratch() + "/full")
+    assert [(r["kind"], r["rows_written"]) for r in full.collect()] == [("browse", 3)]
+    refused = exports.export_file_full(spark, f"{root}/notes.txt", _scratch() + "/none")
+    assert [r["action"] for r in refused.collect()] == ["error"]
