@@ -1,15 +1,16 @@
 """Linking browser sessions to known contacts.
 
 The graph has a node per distinct session id and per distinct contact id, and an edge for every event row
-that holds both. Connected components are found by min-label propagation on the bipartite graph: each session
-starts with the smallest contact it touches; each round, a contact takes the smallest label of its sessions
-and a session the smallest label of its contacts. Labels only decrease, and the loop stops when a round
-changes none. Each round's labels are checkpointed to the shared checkpoint folder, so the lineage stays one
-round deep and a lost executor costs at most one round.
-
-Every step is a join plus a grouped ``min``; ``min`` aggregates partially, so a contact shared by a large
-share of sessions (a kiosk account) is folded on the map side, and adaptive execution splits that key in the
-joins.
+that holds both. Connected components are found with the alternating large-star / small-star algorithm
+(Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014). Each step rewires every edge
+towards the smallest node of a neighbourhood; the edge set shrinks to one star per component, centred on the
+component's smallest node, in O(log^2 n) rounds whatever the component's diameter. Plain label propagation
+would need as many rounds as the longest chain of shared events.
+
+Every step is a grouped ``min`` (aggregated partially on the map side) and an equi-join on the node, so a
+contact shared by a large share of sessions (a kiosk account) is folded before the shuffle, and adaptive
+execution splits that key in the join. The edge set is checkpointed to the shared checkpoint folder after
+each round, so the lineage stays one round deep and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -19,42 +20,94 @@ from pyspark.sql import functions as F
 
 from cloakspark.session import checkpoint_root
 
+# Node ids: a one-letter kind prefix keeps session and contact ids apart in one string key space.
+SESSION_PREFIX = "s"
+CONTACT_PREFIX = "c"
+
+
+def _canonical(u, v) -> list:
+    """An undirected edge as (greater node, smaller node)."""
+    return [F.greatest(u, v).alias("u"), F.least(u, v).alias("v")]
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("u").alias("a"), F.col("v").alias("b")).unionByName(
+        edges.select(F.col("v").alias("a"), F.col("u").alias("b"))
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a node to the smallest node of its closed neighbourhood."""
+    adj = _both_ways(edges)
+    least = adj.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+    return adj.filter(F.col("b") > F.col("a")).join(least, "a").select(*_canonical(F.col("b"), F.col("m"))).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect a node and its smaller neighbours to the smallest of them."""
+    adj = _both_ways(edges).filter(F.col("b") < F.col("a"))
+    least = adj.groupBy("a").agg(F.min("b").alias("m"))
+    rewired = adj.join(least, "a").select(*_canonical(F.col("b"), F.col("m")))
+    return (
+        rewired.unionByName(least.select(*_canonical(F.col("a"), F.col("m"))))
+        .filter(F.col("u") != F.col("v"))
+        .distinct()
+    )
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """``(node, root)`` for every node of an undirected edge list ``(u, v)``; ``root`` is the smallest node of
+    the node's component. Nodes are any orderable type; self-loops and repeated edges are allowed."""
+    checkpoint_root(edges.sparkSession)
+    current = edges.select(*_canonical(F.col("u"), F.col("v"))).filter(F.col("u") != F.col("v"))
+    current = current.distinct().checkpoint()
+    for _ in range(max_rounds):
+        after = _small_star(_large_star(current)).checkpoint()
+        # One job compares the two edge sets: any edge on only one side means the round changed something.
+        same = (
+            after.withColumn("_new", F.lit(True))
+            .join(current.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
+            .filter(F.col("_new").isNull() | F.col("_old").isNull())
+            .isEmpty()
+        )
+        current = after
+        if same:
+            break
+    else:
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    # At convergence every component is a star: each non-root node has one edge, to its root.
+    leaves = current.groupBy("u").agg(F.min("v").alias("root")).select(F.col("u").alias("node"), "root")
+    roots = current.select(F.col("v").alias("node")).distinct().join(leaves, "node", "left_anti")
+    return leaves.unionByName(roots.select("node", F.col("node").alias("root")))
+
 
 def identity_components(
-    df: DataFrame, session_col: str = "customer_id", contact_col: str = "contact_id", max_rounds: int = 200
+    df: DataFrame, session_col: str = "customer_id", contact_col: str = "contact_id", max_rounds: int = 100
 ) -> DataFrame:
     """One row per distinct non-null session: the smallest contact of its component and the component's size.
 
     ``component_contact`` is NULL for a session that never appears with a contact; such a session is a
     component of its own, of size 1. ``component_size`` counts the sessions of the component.
     """
-    checkpoint_root(df.sparkSession)
-    s, c = "_session", "_contact"
-    base = df.select(F.col(session_col).alias(s), F.col(contact_col).alias(c)).filter(F.col(s).isNotNull())
-    edges = base.filter(F.col(c).isNotNull()).distinct().checkpoint()
-    labels = edges.groupBy(s).agg(F.min(c).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        contact_labels = edges.join(labels, s).groupBy(c).agg(F.min("label").alias("label"))
-        updated = edges.join(contact_labels, c).groupBy(s).agg(F.min("label").alias("label")).checkpoint()
-        lowered = (
-            updated.join(labels.withColumnRenamed("label", "previous"), s)
-            .filter(F.col("label") < F.col("previous"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if lowered == 0:
-            break
-    else:
-        raise RuntimeError(f"session components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    sessions = base.select(s).distinct()
+    session_node = F.concat(F.lit(SESSION_PREFIX), F.col(session_col))
+    contact_node = F.concat(F.lit(CONTACT_PREFIX), F.col(contact_col).cast("string"))
+    linked = df.filter(F.col(session_col).isNotNull() & F.col(contact_col).isNotNull())
+    parts = connected_components(
+        linked.select(session_node.alias("u"), contact_node.alias("v")), max_rounds=max_rounds
+    )
+    is_session = F.col("node").startswith(SESSION_PREFIX)
+    per_component = parts.groupBy("root").agg(
+        F.min(F.when(~is_session, F.substring("node", 2, 1 << 30).cast("bigint"))).alias("component_contact"),
+        F.count(F.when(is_session, 1)).alias("component_size"),
+    )
+    sessions = df.select(F.col(session_col).alias("_session")).filter(F.col("_session").isNotNull()).distinct()
+    members = parts.filter(is_session).select(F.substring("node", 2, 1 << 30).alias("_session"), "root")
     return (
-        sessions.join(labels, s, "left")
-        .join(sizes, "label", "left")
+        sessions.join(members, "_session", "left")
+        .join(per_component, "root", "left")
         .select(
-            F.col(s).alias(session_col),
-            F.col("label").alias("component_contact"),
+            F.col("_session").alias(session_col),
+            F.col("component_contact"),
             F.coalesce(F.col("component_size"), F.lit(1)).cast("bigint").alias("component_size"),
         )
     )

@@ -238,3 +238,28 @@ def test_streams_catch_up_to_batch_results(spark):
     upserted = jobs.stream_order_upserts(spark, d)
     batch = jobs.latest_order_versions(spark, d)
     _check(upserted, batch.columns, spark_rows(batch, batch.columns))
+
+
+def test_components_of_a_long_chain_converge(spark):
+    # A chain of 1,200 alternating session and contact nodes, numbered out of order, plus a separate pair.
+    order = [(i * 7919) % 1200 for i in range(1200)]
+    rows = []
+    for a, b in zip(order, order[1:]):
+        if a % 2 == 0:
+            rows.append((f"sess-{a}", b + 10_000))
+    rows.append(("lonely", None))
+    rows.append(("pair", 5))
+    df = spark.createDataFrame(rows, "customer_id string, contact_id bigint")
+    edges = [(("s", s), ("c", c)) for s, c in rows if c is not None] + [(("s", "lonely"), ("s", "lonely"))]
+    root_of = brute.components(edges)
+    least, size = {}, Counter()
+    for node, root in root_of.items():
+        if node[0] == "c":
+            least[root] = min(least.get(root, node[1]), node[1])
+        else:
+            size[root] += 1
+    sessions = {s for s, _ in rows}
+    expected = _expect((s, least.get(root_of[("s", s)]), size[root_of[("s", s)]]) for s in sessions)
+    from cloakspark.operators.identity import identity_components
+
+    _check(identity_components(df), ["customer_id", "component_contact", "component_size"], expected)
