@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 from collections import Counter
 from decimal import Decimal
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -237,3 +239,34 @@ def test_single_file_exports(spark):
     assert [(r["kind"], r["rows_written"]) for r in full.collect()] == [("browse", 3)]
     refused = exports.export_file_full(spark, f"{root}/notes.txt", _scratch() + "/none")
     assert [r["action"] for r in refused.collect()] == ["error"]
+
+
+@pytest.mark.parametrize(
+    "name,label,fmt,table",
+    [
+        ("export_browse_murmur3", "browse-m3", "avro", "browse_events"),
+        ("export_orders_full", "orders-full", "parquet", "reconciled_orders"),
+        ("export_products_trimmed", "products", "csv", "product_snapshots"),
+    ],
+)
+def test_table_exports_write_exactly_what_they_return(spark, odd_dir, name, label, fmt, table):
+    from cloakspark import jobs
+    from cloakspark.session import checkpoint_root
+
+    pattern = f"{checkpoint_root(spark)}/cloakspark/{label}-*"
+    before = set(glob.glob(pattern))
+    got = getattr(jobs, name)(spark, odd_dir)
+    (written,) = set(glob.glob(pattern)) - before
+    if fmt == "csv":
+        back = readers.read_csv(spark, written, header=False)
+        back = back.toDF(*got.columns, "output_name")
+    else:
+        back = spark.read.format(SPARK_FORMAT[fmt]).load(written)
+    assert Counter(norm(tuple(r)) for r in back.drop("output_name").collect()) == Counter(
+        norm(tuple(r)) for r in got.collect()
+    )
+    source = spark.read.parquet(f"{odd_dir}/{table}.parquet")
+    expected_folders = {r[0] for r in source.select(writers.output_name("source_file")).distinct().collect()}
+    # Spark escapes characters such as '=' in partition folder names (%3D); unquoting gives the value back.
+    folders = {unquote(n.split("=", 1)[1]) for n in os.listdir(written) if n.startswith("output_name=")}
+    assert folders == expected_folders
