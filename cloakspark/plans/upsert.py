@@ -9,7 +9,8 @@ appends only the incoming rows that beat the table's current row for their key (
 * no file is ever rewritten or deleted, so a stopped upsert leaves either no new committed files or all of
   them (Spark commits a write job at once), and rerunning it is safe.
 
-The candidate rows are checkpointed before the append, so the job that reads the table's current state has
+An upsert reads the log's rows of the incoming keys only (a semi-join right after the scan), so its shuffle
+grows with the incoming rows, not with the table. The candidate rows are checkpointed before the append, so the job that reads the table's current state has
 finished before any file is added to it. Compaction (writing the current state to a new path) is a plain
 ``read_latest(...).write``.
 """
@@ -45,10 +46,18 @@ def upsert_latest(
     checkpoint_root(spark)
     candidates = latest_per_key(incoming, key, order_by, drop)
     if path_exists(spark, table_path) and is_complete(spark, table_path):
-        current = read_latest(spark, table_path, key, order_by).select(
-            F.col(key).alias("_current_key"), F.struct(*[F.col(c) for c in order_by]).alias("_current_rank")
-        )
+        # Used twice below (keys and rows): materialize once rather than aggregate the incoming rows twice.
+        candidates = candidates.checkpoint()
         rank = F.struct(*[F.col(c) for c in order_by])
+        # Only log rows of incoming keys matter, and of them only the best rank per key: the semi-join drops the
+        # rest right after the scan, so the shuffle carries the incoming keys, not the whole table.
+        current = (
+            spark.read.parquet(table_path)
+            .join(candidates.select(key), key, "left_semi")
+            .groupBy(key)
+            .agg(F.max(rank).alias("_current_rank"))
+            .withColumnRenamed(key, "_current_key")
+        )
         candidates = (
             candidates.join(current, F.col(key) == F.col("_current_key"), "left")
             .filter(F.col("_current_key").isNull() | (rank > F.col("_current_rank")))
