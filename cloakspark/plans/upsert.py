@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cloakspark.operators.dedupe import ORDER_VERSION_ORDER, latest_per_key
 from cloakspark.session import checkpoint_root
-from cloakspark.sources.paths import is_complete, path_exists
+from cloakspark.sources.paths import is_complete
 
 
 def read_latest(
@@ -45,24 +45,28 @@ def upsert_latest(
     """Merge ``incoming`` into the table at ``table_path``; returns the number of rows appended."""
     checkpoint_root(spark)
     candidates = latest_per_key(incoming, key, order_by, drop)
-    if path_exists(spark, table_path) and is_complete(spark, table_path):
-        # Used twice below (keys and rows): materialize once rather than aggregate the incoming rows twice.
-        candidates = candidates.checkpoint()
-        rank = F.struct(*[F.col(c) for c in order_by])
-        # Only log rows of incoming keys matter, and of them only the best rank per key: the semi-join drops the
-        # rest right after the scan, so the shuffle carries the incoming keys, not the whole table.
-        current = (
-            spark.read.parquet(table_path)
-            .join(candidates.select(key), key, "left_semi")
-            .groupBy(key)
-            .agg(F.max(rank).alias("_current_rank"))
-            .withColumnRenamed(key, "_current_key")
-        )
-        candidates = (
-            candidates.join(current, F.col(key) == F.col("_current_key"), "left")
-            .filter(F.col("_current_key").isNull() | (rank > F.col("_current_rank")))
-            .drop("_current_key", "_current_rank")
-        )
+    if not is_complete(spark, table_path):
+        # A new table (or one whose first write stopped before committing): the incoming latest rows are its
+        # content, written straight from the aggregation.
+        candidates.write.mode("append").parquet(table_path)
+        return spark.read.parquet(table_path).count()
+    # Used twice below (keys and rows): materialize once rather than aggregate the incoming rows twice.
+    candidates = candidates.checkpoint()
+    rank = F.struct(*[F.col(c) for c in order_by])
+    # Only log rows of incoming keys matter, and of them only the best rank per key: the semi-join drops the
+    # rest right after the scan, so the shuffle carries the incoming keys, not the whole table.
+    current = (
+        spark.read.parquet(table_path)
+        .join(candidates.select(key), key, "left_semi")
+        .groupBy(key)
+        .agg(F.max(rank).alias("_current_rank"))
+        .withColumnRenamed(key, "_current_key")
+    )
+    candidates = (
+        candidates.join(current, F.col(key) == F.col("_current_key"), "left")
+        .filter(F.col("_current_key").isNull() | (rank > F.col("_current_rank")))
+        .drop("_current_key", "_current_rank")
+    )
     winners = candidates.checkpoint()
     appended = winners.count()
     if appended:
