@@ -370,6 +370,23 @@ def surrogate_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shared_contact_mapping(spark, tables_dir)
 
 
+def surrogate_mapping_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A stored mapping of the orders' contacts, extended with the contacts first seen in browse events.
+
+    The orders mapping is stored first, as an earlier export run would have left it; the refresh then adds
+    tokens for browse-only contacts and stores the extended mapping as a new table, never touching the old
+    one. Returns the extended mapping: ``key``, ``token`` and ``added`` (true for the refreshed keys).
+    """
+    seed = _seed(spark)
+    stored_path = fresh_folder(spark, "contact-mapping-orders")
+    order_keys = surrogate.distinct_identifiers(_orders(spark, tables_dir), "contact_id")
+    surrogate.surrogate_mapping(order_keys, seed).write.parquet(stored_path)
+    browse_keys = surrogate.distinct_identifiers(_browse(spark, tables_dir), "contact_id")
+    extended_path = fresh_folder(spark, "contact-mapping-extended")
+    surrogate.extend_mapping(spark.read.parquet(stored_path), browse_keys, seed).write.parquet(extended_path)
+    return spark.read.parquet(extended_path)
+
+
 def surrogate_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Browse rows with contact_id replaced through the shared mapping."""
     browse = _browse(spark, tables_dir).drop("source_file")

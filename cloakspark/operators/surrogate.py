@@ -71,6 +71,24 @@ def surrogate_mapping(keys: DataFrame, seed: str, buckets: int = DEFAULT_BUCKETS
     )
 
 
+def extend_mapping(mapping: DataFrame, keys: DataFrame, seed: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """A stored mapping plus tokens for the ``keys`` it lacks, with ``added`` marking the new rows.
+
+    Issued tokens never change, so tables exported with the stored mapping keep joining tables exported with
+    the extended one. With n keys already issued, the new keys get ``n .. n + k - 1`` in an order drawn from
+    the seed and n, by the same bucketed ranking as :func:`surrogate_mapping`. The stored keys leave the
+    shuffle through an anti-join; only their count reaches the driver.
+    """
+    issued = mapping.select("key", "token")
+    n = issued.count()
+    seen = keys.select("key").filter(F.col("key").isNotNull()).distinct()
+    fresh = seen.join(issued.select("key"), "key", "left_anti")
+    added = surrogate_mapping(fresh, f"{seed}:after:{n}", buckets).select(
+        "key", (F.col("token").cast("bigint") + F.lit(n)).cast("string").alias("token")
+    )
+    return issued.withColumn("added", F.lit(False)).unionByName(added.withColumn("added", F.lit(True)))
+
+
 def surrogate_lookup(
     df: DataFrame,
     col: str,

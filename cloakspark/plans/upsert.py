@@ -10,9 +10,9 @@ appends only the incoming rows that beat the table's current row for their key (
   them (Spark commits a write job at once), and rerunning it is safe.
 
 An upsert reads the log's rows of the incoming keys only (a semi-join right after the scan), so its shuffle
-grows with the incoming rows, not with the table. The candidate rows are checkpointed before the append, so the job that reads the table's current state has
-finished before any file is added to it. Compaction (writing the current state to a new path) is a plain
-``read_latest(...).write``.
+grows with the incoming rows, not with the table. The candidate rows are checkpointed before the append, so
+the job that reads the table's current state has finished before any file is added to it. Compaction
+(writing the current state to a new path) is a plain ``read_latest(...).write``.
 """
 
 from __future__ import annotations

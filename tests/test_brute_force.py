@@ -263,3 +263,15 @@ def test_components_of_a_long_chain_converge(spark):
     from cloakspark.operators.identity import identity_components
 
     _check(identity_components(df), ["customer_id", "component_contact", "component_size"], expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_surrogate_mapping_refresh(spark, folder):
+    d = _dir(folder)
+    order_keys = {str(r["contact_id"]) for r in brute.rows(d, "reconciled_orders") if r["contact_id"] is not None}
+    browse_keys = {str(r["contact_id"]) for r in brute.rows(d, "browse_events") if r["contact_id"] is not None}
+    got = {r["key"]: (int(r["token"]), r["added"]) for r in jobs.surrogate_mapping_refresh(spark, d).collect()}
+    assert set(got) == order_keys | browse_keys
+    assert {k for k, (_, added) in got.items() if not added} == order_keys
+    assert sorted(t for t, _ in got.values()) == list(range(len(got)))
+    assert sorted(t for t, added in got.values() if not added) == list(range(len(order_keys)))

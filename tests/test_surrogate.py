@@ -95,3 +95,18 @@ def test_mapping_plan_ranks_within_buckets(spark, values):
     plan = surrogate.surrogate_mapping(keys, "seed-d")._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan
     assert "hashpartitioning(bucket" in plan
+
+
+def test_extended_mapping_keeps_issued_tokens_and_stays_dense(spark):
+    old = spark.createDataFrame([(str(i),) for i in range(0, 300)], "key string")
+    new = spark.createDataFrame([(str(i),) for i in range(200, 650)] + [(None,), ("200",)], "key string")
+    stored = surrogate.surrogate_mapping(old, "seed-x")
+    extended = surrogate.extend_mapping(stored, new, "seed-x")
+    rows = {r["key"]: (r["token"], r["added"]) for r in extended.collect()}
+    assert set(rows) == {str(i) for i in range(650)}
+    issued = {r["key"]: r["token"] for r in stored.collect()}
+    assert all(rows[k] == (t, False) for k, t in issued.items())
+    assert sorted(int(t) for t, _ in rows.values()) == list(range(650))
+    assert sorted(int(t) for t, added in rows.values() if added) == list(range(300, 650))
+    again = {r["key"]: r["token"] for r in surrogate.extend_mapping(stored, new, "seed-x").collect()}
+    assert again == {k: t for k, (t, _) in rows.items()}
