@@ -215,6 +215,16 @@ def export_directory_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def export_directory_surrogate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trimmed export of every selected incoming dataset with the shared contact and session surrogates in
+    place of hashes, with its manifest."""
+    return exports.export_directory_surrogate(
+        spark, _listing(spark, tables_dir), _datasets(spark, tables_dir), fresh_folder(spark, "dir-surrogate"),
+        incoming_root(spark), shared_contact_mapping(spark, tables_dir), shared_session_mapping(spark, tables_dir),
+        incoming_markers(spark), cluster=True,
+    )
+
+
 def export_products_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogue rows trimmed to the allowed columns, written as headerless CSV per input file."""
     products = _products(spark, tables_dir)
@@ -365,6 +375,16 @@ def shared_contact_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def shared_session_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored session mapping over browse events, built and written on first use."""
+    tag = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    path = f"{checkpoint_root(spark)}/cloakspark/session-mapping-{tag}"
+    if not is_complete(spark, path):
+        keys = surrogate.distinct_identifiers(_browse(spark, tables_dir), "customer_id")
+        surrogate.surrogate_mapping(keys, _seed(spark) + ":session").write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def surrogate_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense random tokens for every distinct contact of orders and browse, stored as a table."""
     return shared_contact_mapping(spark, tables_dir)
@@ -430,10 +450,7 @@ def export_browse_surrogate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Browse rows with contact and session surrogates, written as Avro per input file."""
     browse = _browse(spark, tables_dir)
     contacts = surrogate.surrogate_lookup(browse, "contact_id", shared_contact_mapping(spark, tables_dir))
-    session_map = surrogate.surrogate_mapping(
-        surrogate.distinct_identifiers(browse, "customer_id"), _seed(spark) + ":session"
-    ).checkpoint()
-    both = surrogate.surrogate_lookup(contacts, "customer_id", session_map)
+    both = surrogate.surrogate_lookup(contacts, "customer_id", shared_session_mapping(spark, tables_dir))
     return _export(
         spark,
         both,

@@ -25,6 +25,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cloakspark.operators.surrogate import surrogate_lookup
 from cloakspark.plans import recipes
 from cloakspark.sources.listing import direct_children
 from cloakspark.sources.paths import is_complete, is_directory, path_exists, qualify
@@ -67,6 +68,32 @@ def full_recipes() -> dict[str, tuple[Recipe, bool]]:
     }
 
 
+def surrogate_recipes(contacts: DataFrame, sessions: DataFrame) -> dict[str, tuple[Recipe, bool]]:
+    """Trimmed recipes with surrogates from stored mappings in place of hashes.
+
+    ``contacts`` and ``sessions`` are ``(key, token)`` mappings (see :mod:`cloakspark.operators.surrogate`);
+    every dataset that shares ``contacts`` joins on one collision-free contact key. Orders are translated
+    before the items are exploded, so the lookup runs once per order. Products are trimmed as usual.
+    """
+
+    def orders(df: DataFrame, carry: Sequence[str]) -> DataFrame:
+        mapped = surrogate_lookup(df, "contact_id", contacts)
+        first = mapped.select("contact_id", "event_date", F.col("line_items").getField("sku").alias("_skus"), *carry)
+        return first.select("contact_id", "event_date", F.explode("_skus").alias("product_id"), *carry)
+
+    def browse(df: DataFrame, carry: Sequence[str]) -> DataFrame:
+        mapped = surrogate_lookup(surrogate_lookup(df, "contact_id", contacts), "customer_id", sessions)
+        return mapped.select(
+            "customer_id", "contact_id", F.col("value").alias("product_id"), "event_date", "url", *carry
+        )
+
+    return {
+        "products": (lambda df, carry: recipes.products_trimmed(df, carry), False),
+        "orders": (orders, False),
+        "browse": (browse, False),
+    }
+
+
 def _ends_with_any(path: Column, suffixes: Sequence[str]) -> Column:
     cond = F.lit(False)
     for s in suffixes:
@@ -234,6 +261,27 @@ def export_directory_full(
     )
 
 
+def export_directory_surrogate(
+    spark: SparkSession,
+    listing: DataFrame,
+    datasets: Mapping[str, DataFrame],
+    out_dir: str,
+    root: str,
+    contacts: DataFrame,
+    sessions: DataFrame,
+    markers: Sequence[str] | None = None,
+    resume: bool = False,
+    cluster: bool = False,
+) -> DataFrame:
+    """The trimmed directory export, routed and checked the same way, with surrogate tokens from stored
+    mappings instead of hashes; returns the manifest."""
+    manifest = route_trimmed(direct_children(listing, root, markers))
+    return export_routed(
+        spark, manifest, datasets, out_dir, root, surrogate_recipes(contacts, sessions), resume=resume,
+        cluster=cluster,
+    )
+
+
 def read_manifest_datasets(spark: SparkSession, manifest: DataFrame) -> dict[str, DataFrame]:
     """Rows of every exported entry of a manifest, read from the files themselves, per kind.
 

@@ -275,3 +275,11 @@ def test_surrogate_mapping_refresh(spark, folder):
     assert {k for k, (_, added) in got.items() if not added} == order_keys
     assert sorted(t for t, _ in got.values()) == list(range(len(got)))
     assert sorted(t for t, added in got.values() if not added) == list(range(len(order_keys)))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_surrogate_directory_export_reports_the_trimmed_manifest(spark, folder):
+    d = _dir(folder)
+    got = jobs.export_directory_surrogate(spark, d)
+    trimmed = jobs.export_directory_trimmed(spark, d)
+    _check(got, trimmed.columns, spark_rows(trimmed, trimmed.columns))

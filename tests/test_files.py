@@ -270,3 +270,29 @@ def test_table_exports_write_exactly_what_they_return(spark, odd_dir, name, labe
     # Spark escapes characters such as '=' in partition folder names (%3D); unquoting gives the value back.
     folders = {unquote(n.split("=", 1)[1]) for n in os.listdir(written) if n.startswith("output_name=")}
     assert folders == expected_folders
+
+
+def test_surrogate_directory_export_translates_through_the_mappings(spark):
+    from cloakspark.operators import surrogate
+
+    root, out = _scratch(), _scratch() + "/export"
+    _incoming(spark, root)
+    q = qualify(spark, root)
+    listing_df = listing.list_directory(spark, root)
+    manifest = exports.route_trimmed(listing.direct_children(listing_df, q))
+    datasets = exports.read_manifest_datasets(spark, manifest)
+    contacts = surrogate.surrogate_mapping(
+        surrogate.distinct_identifiers(datasets["orders"].unionByName(datasets["browse"], allowMissingColumns=True),
+                                       "contact_id"), "seed-f").checkpoint()
+    sessions = surrogate.surrogate_mapping(surrogate.distinct_identifiers(datasets["browse"], "customer_id"),
+                                           "seed-g").checkpoint()
+    result = exports.export_directory_surrogate(spark, listing_df, datasets, out, q, contacts, sessions)
+    assert {r["kind"]: r["rows_written"] for r in result.filter("action = 'exported'").collect()} == {
+        "products": 2, "orders": 3, "browse": 3}
+    token = {r["key"]: r["token"] for r in contacts.collect()}
+    orders = spark.read.parquet(f"{out}/orders")
+    assert Counter(r["contact_id"] for r in orders.collect()) == Counter({token["1"]: 2, None: 1})
+    browse = spark.read.format(SPARK_FORMAT["avro"]).load(f"{out}/browse")
+    session = {r["key"]: r["token"] for r in sessions.collect()}
+    assert Counter((r["customer_id"], r["contact_id"]) for r in browse.collect()) == Counter(
+        {(session["s-1"], token["1"]): 1, (None, None): 1, (session["s-é"], token["3"]): 1})
