@@ -66,3 +66,11 @@ def test_small_mapping_is_broadcast_and_large_one_is_shuffled(spark):
     assert "BroadcastHashJoin" in small
     large = _plan(surrogate.surrogate_lookup(rows, "k", mapping, broadcast_max_rows=10))
     assert "BroadcastHashJoin" not in large
+
+
+def test_samples_limit_each_group_before_the_shuffle(spark, tables):
+    lines = _plan(jobs.sample_per_file(spark, tables)).splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    partial = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line)
+    # The tree prints the root first: the partial limit sits below the exchange, on the map side.
+    assert partial > exchange
