@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cloakspark import jobs
 from tests import brute
@@ -283,3 +284,26 @@ def test_surrogate_directory_export_reports_the_trimmed_manifest(spark, folder):
     got = jobs.export_directory_surrogate(spark, d)
     trimmed = jobs.export_directory_trimmed(spark, d)
     _check(got, trimmed.columns, spark_rows(trimmed, trimmed.columns))
+
+
+def test_day_ordinal_with_bursts_ties_and_missing_times(spark):
+    import datetime as dt
+
+    from cloakspark.operators.coarsen import day_ordinal
+
+    t0 = dt.datetime(2024, 5, 1, 23, 59, 59)
+    rows = [("a", t0 + dt.timedelta(microseconds=i % 7)) for i in range(300)]  # a burst inside one second
+    rows += [("a", t0 + dt.timedelta(seconds=1)), ("a", t0 - dt.timedelta(hours=5)), ("a", None), ("a", None)]
+    rows += [(None, t0), (None, t0), ("b", t0 + dt.timedelta(days=1))]
+    df = spark.createDataFrame(rows, "g string, t timestamp")
+
+    def day(t):
+        return None if t is None else t.date()
+
+    expected = _expect(
+        (g, day(t), 1 + sum(1 for g2, t2 in rows if g2 == g and day(t2) == day(t) and t is not None
+                            and t2 is not None and t2 < t))
+        for g, t in rows
+    )
+    got = day_ordinal(df, F.col("g"), "t", group_name="g")
+    _check(got, ["g", "event_day", "day_ordinal"], expected)
