@@ -296,3 +296,20 @@ def test_surrogate_directory_export_translates_through_the_mappings(spark):
     session = {r["key"]: r["token"] for r in sessions.collect()}
     assert Counter((r["customer_id"], r["contact_id"]) for r in browse.collect()) == Counter(
         {(session["s-1"], token["1"]): 1, (None, None): 1, (session["s-é"], token["3"]): 1})
+
+
+def test_routing_tests_the_whole_path_and_child_folders(spark):
+    # The marker sits only in the incoming folder's own name, so every child path carries it.
+    root = f"{_scratch()}/drop_product_snapshots"
+    _write_text(f"{root}/plain.csv", PRODUCTS_CSV)
+    writers.write_dataset(_orders(spark), f"{root}/set_product_reconciled-orders.parquet", "parquet")
+    q = qualify(spark, root)
+    children = listing.direct_children(listing.list_directory(spark, root), q, None)
+    routed = exports.route_trimmed(children).collect()
+    manifest = {r["path"].rsplit("/", 1)[-1]: (r["kind"], r["action"]) for r in routed}
+    assert manifest == {
+        "plain.csv": ("products", "exported"),
+        "set_product_reconciled-orders.parquet": ("orders", "exported"),
+    }
+    marked = listing.direct_children(listing.list_directory(spark, root), q, ["reconciled", "set_"])
+    assert [r["path"].rsplit("/", 1)[-1] for r in marked.collect()] == ["set_product_reconciled-orders.parquet"]
