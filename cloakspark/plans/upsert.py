@@ -34,6 +34,18 @@ def read_latest(
     return latest_per_key(spark.read.parquet(table_path), key, order_by, drop=())
 
 
+def compact_latest(
+    spark: SparkSession,
+    table_path: str,
+    new_path: str,
+    key: str = "order_id",
+    order_by: Sequence[str] = ORDER_VERSION_ORDER,
+) -> None:
+    """Write the table's current content (one row per key) to ``new_path``, a fresh table whose log holds no
+    superseded rows; the old log is left as it is. Point readers and upserts at ``new_path`` afterwards."""
+    read_latest(spark, table_path, key, order_by).write.mode("errorifexists").parquet(new_path)
+
+
 def upsert_latest(
     spark: SparkSession,
     incoming: DataFrame,

@@ -14,12 +14,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that suit the jobs in this package on any cluster size: adaptive execution re-plans joins and
-# coalesces small shuffle partitions at run time, and its skew handling splits hot join keys.
+# coalesces small shuffle partitions at run time, and its skew handling splits hot join keys. The retry filter
+# stream keeps every event id it has seen (late retries must still be dropped), so its state grows with the
+# data: the RocksDB state store keeps it on local disk instead of the executor heap, and changelog
+# checkpointing uploads only what changed in each micro-batch. A stream keeps the state store it started with.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -6,7 +6,9 @@ and writes through an exactly-once sink:
 * the exports are stateless projections appended to a file sink, whose commit log makes every micro-batch
   visible exactly once, so a restart after a stop neither loses nor repeats rows;
 * the retry filter keeps the set of seen event ids in the state store. It uses no event-time watermark on
-  purpose: a watermark would drop rows that arrive late, and late rows must be kept;
+  purpose: a watermark would drop rows that arrive late, and late rows must be kept. The state therefore grows
+  with the number of distinct events; run it with the RocksDB state store of
+  :data:`cloakspark.session.RECOMMENDED_CONF`;
 * the order upserts run :func:`cloakspark.plans.upsert.upsert_latest` on every micro-batch, which is
   idempotent, so a micro-batch replayed after a failure changes nothing.
 

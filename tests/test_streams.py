@@ -69,3 +69,17 @@ def test_order_upserts_reach_the_latest_versions_in_any_arrival_order(spark, odd
         stream = streaming.read_arriving(spark, f"{scratch}/in/*", source.schema, "parquet")
         streaming.run_to_end(lambda: streaming.stream_order_upserts(stream, table, ck))
     _same(read_latest(spark, table), dedupe.latest_per_key(source, "order_id"))
+
+
+def test_compaction_keeps_the_latest_rows_only(spark, odd_dir):
+    from cloakspark.plans.upsert import compact_latest, upsert_latest
+
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    orders = spark.read.parquet(f"{odd_dir}/reconciled_orders.parquet")
+    half = F.pmod(F.xxhash64("offset"), F.lit(2))
+    upsert_latest(spark, orders.filter(half == 0), f"{scratch}/log")
+    upsert_latest(spark, orders.filter(half == 1), f"{scratch}/log")
+    compact_latest(spark, f"{scratch}/log", f"{scratch}/compact")
+    compact = spark.read.parquet(f"{scratch}/compact")
+    assert compact.count() == orders.select("order_id").distinct().count()
+    _same(compact, read_latest(spark, f"{scratch}/log"))
