@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from cloakspark.functions.tokens import murmur3_token, murmur3_token_or_null, poly31_token, token_expr
 
