@@ -225,6 +225,28 @@ def export_directory_surrogate(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def export_directory_resume(
+    spark: SparkSession, tables_dir: str, listing: DataFrame | None = None
+) -> DataFrame:
+    """A trimmed directory export stopped after its catalogue write, then resumed; returns the resumed run's
+    manifest with ``resume`` per dataset (``kept`` catalogues, ``written`` orders and browse).
+
+    ``listing`` replaces the folder's listing table when given. An unroutable entry blocks the resumed run as it
+    blocks any directory export, and then ``resume`` stays NULL.
+    """
+    out = fresh_folder(spark, "dir-resume")
+    listing = _listing(spark, tables_dir) if listing is None else listing
+    datasets = _datasets(spark, tables_dir)
+    root, markers = incoming_root(spark), incoming_markers(spark)
+    # The stopped run: only the catalogue write finished before the stop.
+    manifest = exports.route_trimmed(listing_ops.direct_children(listing, root, markers))
+    exports.export_routed(
+        spark, manifest.filter(F.col("kind") == "products"), datasets, out, root, exports.trimmed_recipes(),
+        cluster=True,
+    )
+    return exports.export_directory_resume(spark, listing, datasets, out, root, markers, cluster=True)
+
+
 def export_products_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogue rows trimmed to the allowed columns, written as headerless CSV per input file."""
     products = _products(spark, tables_dir)

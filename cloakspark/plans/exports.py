@@ -282,6 +282,48 @@ def export_directory_surrogate(
     )
 
 
+def export_directory_resume(
+    spark: SparkSession,
+    listing: DataFrame,
+    datasets: Mapping[str, DataFrame],
+    out_dir: str,
+    root: str,
+    markers: Sequence[str] | None = None,
+    method: str = "murmur3",
+    cluster: bool = False,
+) -> DataFrame:
+    """Rerun a trimmed directory export into ``out_dir`` after a stop; returns the manifest plus ``resume``.
+
+    Each kind is one write, so each kind's target decides what happens to its datasets: ``kept`` when its
+    write committed (nothing is rewritten), ``completed`` when a stopped write left the target without its
+    commit marker (the rows are appended again; uncommitted files stay invisible), ``written`` when the
+    target does not exist yet. ``resume`` is NULL for entries that are not exported.
+    """
+    manifest = route_trimmed(direct_children(listing, root, markers))
+    kinds = [r["kind"] for r in manifest.filter(F.col("action") == "exported").select("kind").distinct().collect()]
+    states = []
+    for kind in kinds:
+        target = f"{out_dir.rstrip('/')}/{kind}"
+        if is_complete(spark, target):
+            states.append((kind, "kept"))
+        elif path_exists(spark, target):
+            states.append((kind, "completed"))
+        else:
+            states.append((kind, "written"))
+    result = export_routed(
+        spark, manifest, datasets, out_dir, root, trimmed_recipes(method), resume=True, cluster=cluster
+    )
+    state = spark.createDataFrame(states, "kind string, _state string")
+    return result.join(F.broadcast(state), "kind", "left").select(
+        "path",
+        "kind",
+        "action",
+        "output_name",
+        "rows_written",
+        F.when(F.col("action") == "exported", F.col("_state")).alias("resume"),
+    )
+
+
 def read_manifest_datasets(spark: SparkSession, manifest: DataFrame) -> dict[str, DataFrame]:
     """Rows of every exported entry of a manifest, read from the files themselves, per kind.
 

@@ -307,3 +307,17 @@ def test_day_ordinal_with_bursts_ties_and_missing_times(spark):
     )
     got = day_ordinal(df, F.col("g"), "t", group_name="g")
     _check(got, ["g", "event_day", "day_ordinal"], expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_resumed_directory_export(spark, folder):
+    d = _dir(folder)
+    got = jobs.export_directory_resume(spark, d)
+    trimmed = jobs.export_directory_trimmed(spark, d)
+    _check(got.drop("resume"), trimmed.columns, spark_rows(trimmed, trimmed.columns))
+    states = Counter((r["kind"], r["action"], r["resume"]) for r in got.collect())
+    for (kind, action, resume), _ in states.items():
+        if action != "exported":
+            assert resume is None
+        else:
+            assert resume == ("kept" if kind == "products" else "written")

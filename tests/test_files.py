@@ -313,3 +313,19 @@ def test_routing_tests_the_whole_path_and_child_folders(spark):
     }
     marked = listing.direct_children(listing.list_directory(spark, root), q, ["reconciled", "set_"])
     assert [r["path"].rsplit("/", 1)[-1] for r in marked.collect()] == ["set_product_reconciled-orders.parquet"]
+
+
+def test_resume_reports_kept_completed_and_written(spark):
+    root, out = _scratch(), _scratch() + "/export"
+    _incoming(spark, root)
+    q = qualify(spark, root)
+    listing_df = listing.list_directory(spark, root)
+    manifest = exports.route_trimmed(listing.direct_children(listing_df, q))
+    datasets = exports.read_manifest_datasets(spark, manifest)
+    exports.export_routed(spark, manifest.filter("kind = 'products'"), datasets, out, q, exports.trimmed_recipes())
+    os.makedirs(f"{out}/orders/_temporary")  # what a write stopped before its commit leaves behind
+    result = exports.export_directory_resume(spark, listing_df, datasets, out, q)
+    states = {r["kind"]: (r["resume"], r["rows_written"]) for r in result.filter("action = 'exported'").collect()}
+    assert states == {"products": ("kept", 2), "orders": ("completed", 3), "browse": ("written", 3)}
+    assert spark.read.parquet(f"{out}/orders").count() == 3
+    assert readers.read_csv(spark, f"{out}/products", header=False).count() == 2
