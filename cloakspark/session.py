@@ -8,6 +8,8 @@ folder under the system temporary directory.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -63,3 +65,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A path under the checkpoint root that no earlier run used."""
     return f"{checkpoint_root(spark)}/cloakspark/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, once, so it need not be installed on every machine."""
+    sc = spark.sparkContext
+    name = "cloakspark-workers.zip"
+    if any(path.endswith(name) for path in sc._python_includes):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="run-"), name)
+    shutil.make_archive(archive.removesuffix(".zip"), "zip", os.path.dirname(package), os.path.basename(package))
+    sc.addPyFile(archive)
