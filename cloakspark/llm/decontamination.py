@@ -67,11 +67,11 @@ class Benchmark:
     """The runs of a block of benchmark items, sorted for lookup."""
 
     def __init__(self, items: pa.Table) -> None:
-        self.ids = items["item"].to_pylist()
+        self.ids = items["item"].combine_chunks()
         templates = Templates(items["text"])
         spans = list(templates.spans())
         at = np.concatenate([np.arange(a, b) for a, b in spans] or [np.zeros(0, np.int64)])
-        self.sizes = np.array([b - a for a, b in spans])
+        self.sizes = np.array([b - a for a, b in spans], np.int64)
         item = np.repeat(np.arange(len(spans)), self.sizes)
         order = np.argsort(templates.runs[at], kind="stable") if len(at) else at
         self.runs, self.item, self.at = templates.runs[at][order] if len(at) else np.zeros(0, np.uint64), item[order], at[order]
@@ -79,8 +79,8 @@ class Benchmark:
         self.hint = np.zeros(1 << 20, bool)
         self.hint[self.runs >> np.uint64(44)] = True
 
-    def found_in(self, texts: pa.Array) -> Iterator[tuple[int, object, int, int, bool]]:
-        """(text, item, runs found, runs of the item, reworded) for each item that a text contains."""
+    def found_in(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, bool]]:
+        """(text, item number, runs found, runs of the item, reworded) for each item that a text contains."""
         if not len(self.runs):
             return
         found = Templates(texts)
@@ -97,7 +97,7 @@ class Benchmark:
         for (text, item), pairs in matches.items():
             runs = len({b for _, b in pairs})
             if 100 * runs >= LEAST_PERCENT * self.sizes[item] and (changed := self._swaps(found, pairs)) is not None:
-                yield text, self.ids[item], runs, int(self.sizes[item]), changed
+                yield text, item, runs, int(self.sizes[item]), changed
 
     def _swaps(self, found: Templates, pairs: list[tuple[int, int]]) -> bool | None:
         """Whether placeholders hold other values than the item's; None if one value stands for several.
@@ -126,18 +126,17 @@ class Benchmark:
 
 
 def _search(benchmark: Benchmark) -> Callable:
+    names = ["id", "item", "runs_found", "runs_of_item", "reworded"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = list(benchmark.found_in(part["text"]))
                 text, item, runs, of, changed = zip(*rows) if rows else ([],) * 5
-                yield pa.RecordBatch.from_arrays(
-                    [part["id"].take(pa.array(text, pa.int64())), pa.array(item, item_type), *map(pa.array, (
-                        np.array(runs, np.int64), np.array(of, np.int64), np.array(changed, bool)))],
-                    ["id", "item", "runs_found", "runs_of_item", "reworded"],
-                )
+                ids = [part["id"].take(pa.array(text, pa.int64())), benchmark.ids.take(pa.array(item, pa.int64()))]
+                counts = [pa.array(runs, pa.int64()), pa.array(of, pa.int64()), pa.array(changed, pa.bool_())]
+                yield pa.RecordBatch.from_arrays(ids + counts, names)
 
-    item_type = pa.array(benchmark.ids).type if benchmark.ids else pa.int64()
     return run
 
 

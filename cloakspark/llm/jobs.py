@@ -16,6 +16,7 @@ from cloakspark.llm.quality_classifier import score_quality, train_embeddings
 from cloakspark.llm.quality_rules import COUNTS, judge_quality, train_logistic
 from cloakspark.llm.sharding import assign_shards
 from cloakspark.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from cloakspark.session import ship_package
 
 TOXIC_FOLDS = (5, 0)  # folds by id, and the one that tests the model
 QUALITY_FOLDS = (3, 1)
@@ -24,6 +25,8 @@ TOKENIZER = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of the corpus; the session's workers get this package first, since most jobs run Python on them."""
+    ship_package(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
