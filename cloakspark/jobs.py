@@ -8,24 +8,21 @@ reading real files into that shape). A table does not keep the rows of one file
 exports of tables rebalance rows by output folder before writing.
 
 Jobs that write do so under a fresh folder below the session's ``spark.checkpoint.dir`` and return what they
-wrote, read back. Jobs that build surrogates share one stored contact mapping per input folder and session.
+wrote, read back. Jobs that build surrogates use the session's seed, so their tokens agree.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakspark.functions.tokens import murmur3_token
 from cloakspark.operators import audit, coarsen, dedupe, identity, profile, sampling, shape, surrogate, tokenize
 from cloakspark.plans import exports, recipes
-from cloakspark.plans.upsert import read_latest, upsert_latest
-from cloakspark.session import checkpoint_root, fresh_folder
+from cloakspark.plans.upsert import compact_latest, read_latest, upsert_latest
+from cloakspark.session import fresh_folder, written
 from cloakspark.sources import listing as listing_ops
 from cloakspark.sources.formats import SPARK_FORMAT
-from cloakspark.sources.paths import is_complete
 from cloakspark.streaming import jobs as streaming
 
 # Where the listed incoming files sit and which path markers select them. The listing table is taken of this
@@ -225,20 +222,11 @@ def export_directory_surrogate(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def export_directory_resume(
-    spark: SparkSession, tables_dir: str, listing: DataFrame | None = None
-) -> DataFrame:
-    """A trimmed directory export stopped after its catalogue write, then resumed; returns the resumed run's
-    manifest with ``resume`` per dataset (``kept`` catalogues, ``written`` orders and browse).
-
-    ``listing`` replaces the folder's listing table when given. An unroutable entry blocks the resumed run as it
-    blocks any directory export, and then ``resume`` stays NULL.
-    """
-    out = fresh_folder(spark, "dir-resume")
-    listing = _listing(spark, tables_dir) if listing is None else listing
-    datasets = _datasets(spark, tables_dir)
+def export_directory_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A trimmed directory export stopped after its catalogues, then resumed; returns the resumed run's manifest with
+    ``resume`` per dataset (``kept`` catalogues, ``written`` orders and browse). Unroutable entries are reported."""
+    out, listing, datasets = fresh_folder(spark, "dir-resume"), _listing(spark, tables_dir), _datasets(spark, tables_dir)
     root, markers = incoming_root(spark), incoming_markers(spark)
-    # The stopped run: only the catalogue write finished before the stop.
     manifest = exports.route_trimmed(listing_ops.direct_children(listing, root, markers))
     exports.export_routed(
         spark, manifest.filter(F.col("kind") == "products"), datasets, out, root, exports.trimmed_recipes(),
@@ -388,23 +376,19 @@ def _seed(spark: SparkSession) -> str:
 
 
 def shared_contact_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored contact mapping over orders and browse together, built and written on first use."""
-    tag = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    path = f"{checkpoint_root(spark)}/cloakspark/contact-mapping-{tag}"
-    if not is_complete(spark, path):
-        keys = surrogate.distinct_identifiers(_contact_ids(spark, tables_dir), "contact_id")
-        surrogate.surrogate_mapping(keys, _seed(spark)).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """The contact mapping over orders and browse together, written as a table.
+
+    Seed and keys fix the tokens, so jobs of one session over the same tables agree. To keep issued tokens while
+    the tables gain contacts, extend a stored mapping (see :func:`surrogate_mapping_refresh`).
+    """
+    keys = surrogate.distinct_identifiers(_contact_ids(spark, tables_dir), "contact_id")
+    return written(surrogate.surrogate_mapping(keys, _seed(spark)), "contact-mapping")
 
 
 def shared_session_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored session mapping over browse events, built and written on first use."""
-    tag = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    path = f"{checkpoint_root(spark)}/cloakspark/session-mapping-{tag}"
-    if not is_complete(spark, path):
-        keys = surrogate.distinct_identifiers(_browse(spark, tables_dir), "customer_id")
-        surrogate.surrogate_mapping(keys, _seed(spark) + ":session").write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """The session mapping over browse events, written as a table."""
+    keys = surrogate.distinct_identifiers(_browse(spark, tables_dir), "customer_id")
+    return written(surrogate.surrogate_mapping(keys, _seed(spark) + ":session"), "session-mapping")
 
 
 def surrogate_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -517,9 +501,11 @@ def stream_browse_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_order_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Continuous upserts into the latest-version order table; returns the table once caught up."""
+    """Continuous upserts into the latest-version order table; returns the compacted table once caught up."""
     target, ck = fresh_folder(spark, "stream-upserts"), fresh_folder(spark, "stream-upserts-ck")
     streaming.run_to_end(
         lambda: streaming.stream_order_upserts(_arriving(spark, tables_dir, "reconciled_orders"), target, ck)
     )
-    return read_latest(spark, target)
+    compacted = fresh_folder(spark, "stream-upserts-compacted")
+    compact_latest(spark, target, compacted)
+    return spark.read.parquet(compacted)

@@ -13,7 +13,6 @@ from pyspark.sql.types import StringType
 
 from cloakspark.functions.tokens import token_expr
 
-
 # DataSketches HLL sizes: 2^14 slots give about 0.8% relative standard error, 2^16 about 0.4%.
 GROUP_LG_K = 14
 COLUMN_LG_K = 16

@@ -9,10 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, dots and backticks included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def project_allowlist(df: DataFrame, allowed: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Keep the allowed columns the input has, in input order; names match case-sensitively.
 

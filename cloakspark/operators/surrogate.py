@@ -23,11 +23,9 @@ import secrets
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cloakspark.session import checkpoint_root
+from cloakspark.session import written
 
 DEFAULT_BUCKETS = 4096
-# A mapping with at most this many rows is broadcast to the lookup; a bigger one is joined by a shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
 # NULL keys never match; they are spread over this many values so they do not all land in one task.
 NULL_SPREAD = 4096
 
@@ -89,32 +87,19 @@ def extend_mapping(mapping: DataFrame, keys: DataFrame, seed: str, buckets: int
     return issued.withColumn("added", F.lit(False)).unionByName(added.withColumn("added", F.lit(True)))
 
 
-def surrogate_lookup(
-    df: DataFrame,
-    col: str,
-    mapping: DataFrame,
-    out_col: str | None = None,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
+def surrogate_lookup(df: DataFrame, col: str, mapping: DataFrame, out_col: str | None = None) -> DataFrame:
     """Translate ``col`` through ``mapping`` (``key``, ``token``), keeping every row.
 
     The key is the text form of ``col``. NULL stays NULL. A non-null key missing from the mapping is an error,
     never a silent NULL. Without ``out_col`` the column is replaced in place; otherwise the token is appended
-    as ``out_col``. The mapping is broadcast only when its row count is at most ``broadcast_max_rows``;
-    otherwise the join shuffles and adaptive execution splits hot keys.
+    as ``out_col``. Spark broadcasts a mapping whose size in bytes allows it; otherwise the join shuffles, adaptive
+    execution splits hot keys, and rows without a key are spread.
     """
     key = F.col(col).cast("string")
     m = mapping.select(F.col("key").alias("_map_key"), F.col("token").alias("_map_token"))
-    if mapping.count() <= broadcast_max_rows:
-        joined = df.join(F.broadcast(m), key == F.col("_map_key"), "left")
-    else:
-        spread = F.when(
-            key.isNull(),
-            F.concat(
-                F.lit("\u0000"), F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(NULL_SPREAD)).cast("string")
-            ),
-        ).otherwise(key)
-        joined = df.withColumn("_join_key", spread).join(m, F.col("_join_key") == F.col("_map_key"), "left")
+    spot = F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(NULL_SPREAD)).cast("string")
+    spread = F.when(key.isNull(), F.concat(F.lit("\u0000"), spot)).otherwise(key)
+    joined = df.withColumn("_join_key", spread).join(m, F.col("_join_key") == F.col("_map_key"), "left")
     token: Column = (
         F.when(key.isNull(), F.lit(None).cast("string"))
         .when(F.col("_map_token").isNull(), F.raise_error(F.lit(f"surrogate mapping has no token for a {col} value")))
@@ -130,9 +115,7 @@ def surrogate_column(
 ) -> DataFrame:
     """Append ``<col>_anon``: the surrogate of ``col`` over this table's own distinct keys.
 
-    The original column is kept. The mapping is checkpointed once, so the size check and the lookup read the
-    same materialised mapping.
+    The original column is kept. The mapping is written out, so Spark knows its size when it plans the lookup.
     """
-    checkpoint_root(df.sparkSession)
-    mapping = surrogate_mapping(distinct_identifiers(df, col), seed or new_seed(), buckets).checkpoint()
+    mapping = written(surrogate_mapping(distinct_identifiers(df, col), seed or new_seed(), buckets), "surrogates")
     return surrogate_lookup(df, col, mapping, out_col=out_col or f"{col}_anon")

@@ -4,31 +4,37 @@ A directory export works in three steps:
 
 1. **Route.** The direct children of the root that contain every marker become the manifest. Each entry gets
    a kind, an action and an output name from path expressions alone. If any entry is an ``error``, nothing
-   is written and every ``exported`` entry is reported ``blocked``; this check runs before any write.
-2. **Write.** Rows of each kind carry the path of the file they were read from. The entry a row belongs to is
-   the root plus the first path segment below it, so a folder entry (a Parquet dataset directory) collects
-   the rows of the files inside it by an equi-join with the manifest. Each kind is then one scan-to-write job
-   partitioned by output name: one output folder per dataset, no shuffle, no job per file.
-3. **Report.** ``rows_written`` counts each dataset's rows of the recipe output, with a partial
-   aggregation over the same rows the writer wrote (the recipe is deterministic).
-
-Each kind writes under ``<out_dir>/<kind>``. An existing target is an error. With ``resume=True`` a target
-whose write committed (``_SUCCESS`` present) is kept, and one left incomplete by a stopped run is completed:
-an uncommitted Spark write leaves its files under ``_temporary``, which readers never see, so appending the
-rows again yields exactly one copy. Nothing is ever deleted or overwritten.
+   is written and every ``exported`` entry is reported ``blocked``, unless such entries may be set aside. This check
+   and the one for existing outputs run before any write.
+2. **Write.** The entry a row belongs to is the root plus the first path segment below it, so a folder entry (a
+   Parquet dataset directory) collects the rows of the files inside it by an equi-join with the manifest. The rows
+   of files with equal columns are one scan-to-write job into a staging folder, split by output name. Then each
+   dataset moves to ``<out_dir>/<output_name>`` in one rename, so it is there whole or not at all, and files
+   exported by separate calls can share an output folder.
+3. **Report.** ``rows_written`` counts the rows, or the line items, of each dataset's input.
+
+An existing output is an error. With ``resume=True`` existing outputs are kept and only the others are written, so a
+rerun after a stop writes what is missing. Nothing is overwritten, and a run deletes only its own staging folder.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cloakspark.operators.shape import column
 from cloakspark.operators.surrogate import surrogate_lookup
 from cloakspark.plans import recipes
+from cloakspark.session import written
 from cloakspark.sources.listing import direct_children
-from cloakspark.sources.paths import is_complete, is_directory, path_exists, qualify
+from cloakspark.sources.paths import OutputFolder, is_directory, qualify
 from cloakspark.sources.readers import read_tagged
 from cloakspark.sources.writers import OUTPUT_NAME, output_name, write_per_source
 
@@ -42,33 +48,38 @@ TRIMMED_ROUTES = (
 FULL_ROUTES = ((".csv", "products"), (".parquet", "orders"), (".avro", "browse"))
 KIND_FORMAT = {"products": "csv", "orders": "parquet", "browse": "avro"}
 
-# Manifests with at most this many exported entries are broadcast to the row-to-entry join.
-MANIFEST_BROADCAST_MAX = 200_000
-
 MANIFEST_SCHEMA = "path string, kind string, action string, output_name string, rows_written bigint"
 
 Recipe = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
-def trimmed_recipes(method: str = "murmur3") -> dict[str, tuple[Recipe, bool]]:
-    """Recipe and CSV-header flag per kind for the trimmed export with the given token method."""
+class Export(NamedTuple):
+    """How a kind is exported: its recipe, whether CSV gets a header, and if rows are its line items."""
+
+    recipe: Recipe
+    header: bool = False
+    per_item: bool = False
+
+
+def trimmed_recipes(method: str = "murmur3") -> dict[str, Export]:
+    """Export of each kind for the trimmed export with the given token method."""
     return {
-        "products": (lambda df, carry: recipes.products_trimmed(df, carry), False),
-        "orders": (lambda df, carry: recipes.orders_items(df, method, carry), False),
-        "browse": (lambda df, carry: recipes.browse_trimmed(df, method, carry), False),
+        "products": Export(recipes.products_trimmed),
+        "orders": Export(lambda df, carry: recipes.orders_items(df, method, carry), per_item=True),
+        "browse": Export(lambda df, carry: recipes.browse_trimmed(df, method, carry)),
     }
 
 
-def full_recipes() -> dict[str, tuple[Recipe, bool]]:
-    """Recipe and CSV-header flag per kind for the full-width export."""
+def full_recipes() -> dict[str, Export]:
+    """Export of each kind for the full-width export."""
     return {
-        "products": (lambda df, carry: recipes.products_passthrough(df, carry), True),
-        "orders": (lambda df, carry: recipes.orders_full(df, carry), False),
-        "browse": (lambda df, carry: recipes.browse_full(df, carry), False),
+        "products": Export(recipes.products_passthrough, header=True),
+        "orders": Export(recipes.orders_full),
+        "browse": Export(recipes.browse_full),
     }
 
 
-def surrogate_recipes(contacts: DataFrame, sessions: DataFrame) -> dict[str, tuple[Recipe, bool]]:
+def surrogate_recipes(contacts: DataFrame, sessions: DataFrame) -> dict[str, Export]:
     """Trimmed recipes with surrogates from stored mappings in place of hashes.
 
     ``contacts`` and ``sessions`` are ``(key, token)`` mappings (see :mod:`cloakspark.operators.surrogate`);
@@ -88,9 +99,9 @@ def surrogate_recipes(contacts: DataFrame, sessions: DataFrame) -> dict[str, tup
         )
 
     return {
-        "products": (lambda df, carry: recipes.products_trimmed(df, carry), False),
-        "orders": (orders, False),
-        "browse": (browse, False),
+        "products": Export(recipes.products_trimmed),
+        "orders": Export(orders, per_item=True),
+        "browse": Export(browse),
     }
 
 
@@ -138,88 +149,72 @@ def entry_of(source: Column, root: str) -> Column:
     return F.when(source.startswith(F.lit(prefix)), F.concat(F.lit(prefix), F.split(rest, "/").getItem(0)))
 
 
-def _check_target(spark: SparkSession, target: str, resume: bool) -> str | None:
-    """Save mode for a target, or None when a committed target is kept on resume."""
-    if is_complete(spark, target):
-        if resume:
-            return None
-        raise FileExistsError(f"output {target} already exists")
-    if path_exists(spark, target):
-        if resume:
-            return "append"
-        raise FileExistsError(f"output {target} already exists")
-    return "errorifexists"
-
-
 def export_routed(
     spark: SparkSession,
     manifest: DataFrame,
-    datasets: Mapping[str, DataFrame],
+    datasets: Mapping[str, DataFrame | Sequence[DataFrame]],
     out_dir: str,
     root: str,
-    kind_recipes: Mapping[str, tuple[Recipe, bool]],
+    kind_exports: Mapping[str, Export],
     source_col: str = "source_file",
     resume: bool = False,
     cluster: bool = False,
+    skip_errors: bool = False,
 ) -> DataFrame:
-    """Write every exported entry of ``manifest`` with its kind's recipe and return the final manifest.
+    """Write every exported entry of ``manifest`` as its kind says and return the final manifest.
 
-    ``datasets`` maps a kind to its rows, each tagged with ``source_col``. Kinds without exported entries are
-    not read. Set ``cluster`` when the rows of one file may be spread anywhere in a dataset (see
-    ``write_per_source``).
+    ``datasets`` maps a kind to its rows, each tagged with ``source_col``: one frame, or one per distinct schema.
+    Kinds without exported entries are not read. Set ``cluster`` when the rows of one file may be spread anywhere in
+    a dataset (see ``write_per_source``). With ``skip_errors`` unroutable entries are only reported. The column
+    ``resume`` tells whether an exported dataset was ``kept`` or ``written``.
     """
-    summary = manifest.groupBy().agg(
-        F.max(F.when(F.col("action") == "error", 1).otherwise(0)).alias("errors"),
-        F.collect_set(F.when(F.col("action") == "exported", F.col("kind"))).alias("kinds"),
-        F.sum(F.when(F.col("action") == "exported", 1).otherwise(0)).alias("exported"),
-    ).first()
-    blocked = bool(summary["errors"]) if summary["errors"] is not None else False
-    if blocked:
-        return manifest.select(
-            "path",
-            "kind",
-            F.when(F.col("action") == "exported", "blocked").otherwise(F.col("action")).alias("action"),
-            "output_name",
-            F.lit(None).cast("bigint").alias("rows_written"),
-        )
-
-    counts = []
-    for kind in sorted(summary["kinds"] or []):
+    manifest = written(manifest, "manifest")  # one row per dataset, used many times below
+    out = out_dir.rstrip("/")
+    counts = {(r["kind"], r["action"]): r["count"] for r in manifest.groupBy("kind", "action").count().collect()}
+    exported = F.col("action") == "exported"
+    if not skip_errors and any(action == "error" for _, action in counts):
+        action = F.when(exported, "blocked").otherwise(F.col("action")).alias("action")
+        nothing = [F.lit(None).cast("bigint").alias("rows_written"), F.lit(None).cast("string").alias("resume")]
+        return manifest.select("path", "kind", action, "output_name", *nothing)
+
+    folder = OutputFolder(spark, out)
+    there = spark.createDataFrame([(name,) for name in folder.names()], "there string")
+    found = manifest.filter(exported).join(there, F.col(OUTPUT_NAME) == F.col("there"), "left")
+    state = F.when(F.col("there").isNull(), "written").otherwise("kept").alias("resume")
+    found = written(found.select("path", "kind", OUTPUT_NAME, state).distinct(), "manifest")
+    if not resume and (taken := found.filter("resume = 'kept'").first()):
+        raise FileExistsError(f"output {out}/{taken[OUTPUT_NAME]} already exists")
+
+    run = uuid.uuid4().hex[:12]
+    writes, sizes = [], []
+    for kind in sorted(kind for kind, action in counts if action == "exported"):
         if kind not in datasets:
             raise ValueError(f"no rows given for exported kind {kind!r}")
-        recipe, header = kind_recipes[kind]
-        fmt = KIND_FORMAT[kind]
-        target = f"{out_dir.rstrip('/')}/{kind}"
-        entries = manifest.filter((F.col("action") == "exported") & (F.col("kind") == kind)).select(
-            F.col("path").alias("_entry"), OUTPUT_NAME
-        )
-        if summary["exported"] <= MANIFEST_BROADCAST_MAX:
-            entries = F.broadcast(entries)
-        rows = datasets[kind]
-        tagged = rows.join(entries, entry_of(F.col(source_col), root) == F.col("_entry")).drop("_entry", source_col)
-        shaped = recipe(tagged, [OUTPUT_NAME])
-        mode = _check_target(spark, target, resume)
-        if mode is not None:
-            write_per_source(shaped, target, fmt, mode=mode, header=header, cluster=cluster)
-        counts.append(shaped.groupBy(OUTPUT_NAME).agg(F.count(F.lit(1)).alias("_rows")))
-
-    final = manifest
-    if counts:
-        all_counts = counts[0]
-        for c in counts[1:]:
-            all_counts = all_counts.unionByName(c)
-        final = manifest.join(all_counts, OUTPUT_NAME, "left")
-    else:
-        final = manifest.withColumn("_rows", F.lit(None).cast("bigint"))
-    return final.select(
-        "path",
-        "kind",
-        "action",
-        "output_name",
-        F.when(F.col("action") == "exported", F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint")).alias(
-            "rows_written"
-        ),
-    )
+        export, frames = kind_exports[kind], datasets[kind]
+        entries = found.filter(F.col("kind") == kind).select(F.col("path").alias("_entry"), OUTPUT_NAME, "resume")
+        for rows in [frames] if isinstance(frames, DataFrame) else frames:
+            tagged = rows.join(entries, entry_of(F.col(source_col), root) == F.col("_entry")).drop("_entry", source_col)
+            items = F.greatest(F.size("line_items.sku"), F.lit(0)) if export.per_item else F.lit(1)
+            sizes.append(tagged.groupBy(OUTPUT_NAME).agg(F.sum(items).cast("bigint").alias("_rows")))
+            new = tagged.filter("resume <> 'kept'").drop("resume")
+            writes.append((export.recipe(new, [OUTPUT_NAME]), KIND_FORMAT[kind], export.header))
+    staging, prefix = f"_staging-{run}", f"{OUTPUT_NAME}="
+    for i, (shaped, fmt, header) in enumerate(writes):
+        write_per_source(shaped, f"{out}/{staging}/{i}", fmt, header=header, cluster=cluster)
+        for name in folder.names(f"{staging}/{i}"):
+            if name.startswith(prefix):
+                folder.publish(unquote(name.removeprefix(prefix)), f"{staging}/{i}/{name}")
+    # Datasets whose export has no rows become empty folders, so that a later run knows them.
+    done = folder.names()
+    for row in found.select(OUTPUT_NAME).toLocalIterator():
+        if row[0] not in done:
+            folder.publish_empty(row[0])
+    folder.remove_staging(staging)
+
+    rows_written = reduce(DataFrame.unionByName, sizes) if sizes else spark.createDataFrame([], "output_name string, _rows long")
+    final = manifest.join(found.select("path", "resume"), "path", "left").join(rows_written, OUTPUT_NAME, "left")
+    count = F.when(exported, F.coalesce("_rows", F.lit(0))).cast("bigint").alias("rows_written")
+    return final.select("path", "kind", "action", "output_name", count, "resume")
 
 
 def export_directory_trimmed(
@@ -241,7 +236,7 @@ def export_directory_trimmed(
     manifest = route_trimmed(direct_children(listing, root, markers))
     return export_routed(
         spark, manifest, datasets, out_dir, root, trimmed_recipes(method), resume=resume, cluster=cluster
-    )
+    ).drop("resume")
 
 
 def export_directory_full(
@@ -258,7 +253,7 @@ def export_directory_full(
     manifest = route_full(direct_children(listing, root, markers))
     return export_routed(
         spark, manifest, datasets, out_dir, root, full_recipes(), resume=resume, cluster=cluster
-    )
+    ).drop("resume")
 
 
 def export_directory_surrogate(
@@ -279,7 +274,7 @@ def export_directory_surrogate(
     return export_routed(
         spark, manifest, datasets, out_dir, root, surrogate_recipes(contacts, sessions), resume=resume,
         cluster=cluster,
-    )
+    ).drop("resume")
 
 
 def export_directory_resume(
@@ -294,56 +289,41 @@ def export_directory_resume(
 ) -> DataFrame:
     """Rerun a trimmed directory export into ``out_dir`` after a stop; returns the manifest plus ``resume``.
 
-    Each kind is one write, so each kind's target decides what happens to its datasets: ``kept`` when its
-    write committed (nothing is rewritten), ``completed`` when a stopped write left the target without its
-    commit marker (the rows are appended again; uncommitted files stay invisible), ``written`` when the
-    target does not exist yet. ``resume`` is NULL for entries that are not exported.
+    ``resume`` is ``kept`` for a dataset that was there, and ``written`` for one without output so far, such as a file
+    that arrived since. It is NULL for other entries.
+    Unroutable entries are reported as ``error`` and don't hold up the rest.
     """
     manifest = route_trimmed(direct_children(listing, root, markers))
-    kinds = [r["kind"] for r in manifest.filter(F.col("action") == "exported").select("kind").distinct().collect()]
-    states = []
-    for kind in kinds:
-        target = f"{out_dir.rstrip('/')}/{kind}"
-        if is_complete(spark, target):
-            states.append((kind, "kept"))
-        elif path_exists(spark, target):
-            states.append((kind, "completed"))
-        else:
-            states.append((kind, "written"))
-    result = export_routed(
-        spark, manifest, datasets, out_dir, root, trimmed_recipes(method), resume=True, cluster=cluster
-    )
-    state = spark.createDataFrame(states, "kind string, _state string")
-    return result.join(F.broadcast(state), "kind", "left").select(
-        "path",
-        "kind",
-        "action",
-        "output_name",
-        "rows_written",
-        F.when(F.col("action") == "exported", F.col("_state")).alias("resume"),
+    return export_routed(
+        spark, manifest, datasets, out_dir, root, trimmed_recipes(method), resume=True, cluster=cluster,
+        skip_errors=True,
     )
 
 
-def read_manifest_datasets(spark: SparkSession, manifest: DataFrame) -> dict[str, DataFrame]:
-    """Rows of every exported entry of a manifest, read from the files themselves, per kind.
-
-    Only the exported paths (file metadata) reach the driver. Each kind's files are read in one scan (CSV one
-    scan per file), with ``source_file`` holding the file each row came from.
-    """
-    exported = manifest.filter(F.col("action") == "exported").select("kind", "path").collect()
+def read_manifest_datasets(spark: SparkSession, manifest: DataFrame) -> dict[str, list[DataFrame]]:
+    """Rows of every exported entry of a manifest, read from the files themselves: per kind, one frame for each
+    distinct schema, with ``source_file`` holding the file each row came from. Only paths reach the driver."""
     by_kind: dict[str, list[str]] = {}
-    for row in exported:
+    for row in manifest.filter(F.col("action") == "exported").select("kind", "path").toLocalIterator():
         by_kind.setdefault(row["kind"], []).append(row["path"])
-    out = {}
-    for kind, paths in by_kind.items():
-        df = read_tagged(spark, paths, KIND_FORMAT[kind])
-        if kind != "products":
-            # File metadata paths are URIs with %-escapes; a literal '+' must survive the decoding.
-            df = df.withColumn(
-                "source_file", F.url_decode(F.regexp_replace(F.col("source_file"), r"\+", "%2B"))
-            )
-        out[kind] = df
-    return out
+    return {kind: read_tagged(spark, paths, KIND_FORMAT[kind]) for kind, paths in by_kind.items()}
+
+
+def read_exported(
+    spark: SparkSession, manifest: DataFrame, out_dir: str, kind: str, schema: StructType | str | None = None
+) -> list[DataFrame]:
+    """Rows of the written datasets of a kind, with the entry each was made from in ``source_file``: one frame per
+    distinct schema, or one if ``schema`` is given (see :func:`cloakspark.sources.readers.read_tagged`)."""
+    out = qualify(spark, out_dir.rstrip("/"))
+    made = manifest.filter((F.col("action") == "exported") & (F.col("kind") == kind))
+    made = made.select(F.concat(F.lit(f"{out}/"), OUTPUT_NAME).alias("_folder"), F.col("path").alias("_path"))
+    folders = [row[0] for row in made.select("_folder").toLocalIterator()]
+    found = []
+    for rows in read_tagged(spark, folders, KIND_FORMAT[kind], schema) if folders else []:
+        columns = [column(c) for c in rows.columns if c != "source_file"]
+        joined = rows.join(made, entry_of(F.col("source_file"), out) == F.col("_folder"))
+        found.append(joined.select(*columns, F.col("_path").alias("source_file")))
+    return found
 
 
 def export_per_source(
@@ -377,7 +357,7 @@ def export_file_trimmed(
     entry, parent = _single_entry(spark, path)
     manifest = route_trimmed(entry)
     datasets = read_manifest_datasets(spark, manifest)
-    return export_routed(spark, manifest, datasets, out_dir, parent, trimmed_recipes(method), resume=resume)
+    return export_routed(spark, manifest, datasets, out_dir, parent, trimmed_recipes(method), resume=resume).drop("resume")
 
 
 def export_file_full(spark: SparkSession, path: str, out_dir: str, resume: bool = False) -> DataFrame:
@@ -385,4 +365,4 @@ def export_file_full(spark: SparkSession, path: str, out_dir: str, resume: bool
     entry, parent = _single_entry(spark, path)
     manifest = route_full(entry)
     datasets = read_manifest_datasets(spark, manifest)
-    return export_routed(spark, manifest, datasets, out_dir, parent, full_recipes(), resume=resume)
+    return export_routed(spark, manifest, datasets, out_dir, parent, full_recipes(), resume=resume).drop("resume")

@@ -20,11 +20,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakspark.functions.tokens import token_expr
-from cloakspark.operators.shape import project_allowlist
+from cloakspark.operators.shape import column, project_allowlist
 from cloakspark.operators.tokenize import tokenize_columns
 
 # Catalogue columns allowed in a trimmed product export.
@@ -32,8 +32,8 @@ PRODUCT_COLUMNS = ("product_id", "title", "description")
 SOURCE = "source_file"
 
 
-def _without(df: DataFrame, drop: Sequence[str], carry: Sequence[str]) -> list[str]:
-    return [c for c in df.columns if c not in drop and c not in carry]
+def _without(df: DataFrame, drop: Sequence[str], carry: Sequence[str]) -> list[Column]:
+    return [column(c) for c in df.columns if c not in drop and c not in carry]
 
 
 def products_trimmed(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

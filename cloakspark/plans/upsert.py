@@ -13,6 +13,9 @@ An upsert reads the log's rows of the incoming keys only (a semi-join right afte
 grows with the incoming rows, not with the table. The candidate rows are checkpointed before the append, so
 the job that reads the table's current state has finished before any file is added to it. Compaction
 (writing the current state to a new path) is a plain ``read_latest(...).write``.
+
+Streams use :func:`append_latest` instead: it never reads the log, so a micro-batch costs as much as its own rows.
+A batch that runs twice adds rows that change nothing, and compaction removes them.
 """
 
 from __future__ import annotations
@@ -46,6 +49,17 @@ def compact_latest(
     read_latest(spark, table_path, key, order_by).write.mode("errorifexists").parquet(new_path)
 
 
+def append_latest(
+    incoming: DataFrame,
+    table_path: str,
+    key: str = "order_id",
+    order_by: Sequence[str] = ORDER_VERSION_ORDER,
+    drop: Sequence[str] = ("source_file",),
+) -> None:
+    """Append the latest row per key of ``incoming`` without looking at the table; readers pick the latest."""
+    latest_per_key(incoming, key, order_by, drop).write.mode("append").parquet(table_path)
+
+
 def upsert_latest(
     spark: SparkSession,
     incoming: DataFrame,

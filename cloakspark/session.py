@@ -13,7 +13,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the jobs in this package on any cluster size: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at run time, and its skew handling splits hot join keys. The retry filter
@@ -67,6 +67,14 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/cloakspark/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back: short lineage that survives lost executors, and a side that
+    adaptive execution can match against the pieces of a split hot key (it can't re-read an aggregation)."""
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the session's Python workers, once, so it need not be installed on every machine."""
     sc = spark.sparkContext

@@ -27,9 +27,10 @@ CSV_WRITE_OPTIONS = {
 
 
 def output_name(path: Column | str) -> Column:
-    """Output folder name of an input path: every ``/`` becomes ``_``."""
+    """Output folder name of an input path: every ``/`` becomes ``_``. Scheme and port of a URI are left out, as
+    file systems refuse their colons in names."""
     c = F.col(path) if isinstance(path, str) else path
-    return F.regexp_replace(c, "/", "_")
+    return F.regexp_replace(F.regexp_replace(c, r"^[A-Za-z][A-Za-z0-9+.-]*:(?://([^/:]*)(?::\d+)?)?", "$1"), "/", "_")
 
 
 def _writer(df: DataFrame, fmt: str, mode: str, header: bool):
@@ -73,4 +74,11 @@ def write_per_source(
         df = df.withColumn(OUTPUT_NAME, output_name(source_col)).drop(source_col)
     if cluster:
         df = df.hint("rebalance", OUTPUT_NAME)
-    _writer(df, fmt, mode, header).partitionBy(OUTPUT_NAME).save(out_dir)
+    # Many small folders cost time per file, not per byte, so even small shuffles are written by all cores.
+    conf, key = df.sparkSession.conf, "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = conf.get(key)
+    conf.set(key, "16k")
+    try:
+        _writer(df, fmt, mode, header).partitionBy(OUTPUT_NAME).save(out_dir)
+    finally:
+        conf.set(key, before)

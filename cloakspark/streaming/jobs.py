@@ -9,8 +9,8 @@ and writes through an exactly-once sink:
   purpose: a watermark would drop rows that arrive late, and late rows must be kept. The state therefore grows
   with the number of distinct events; run it with the RocksDB state store of
   :data:`cloakspark.session.RECOMMENDED_CONF`;
-* the order upserts run :func:`cloakspark.plans.upsert.upsert_latest` on every micro-batch, which is
-  idempotent, so a micro-batch replayed after a failure changes nothing.
+* the order upserts append every micro-batch's latest rows to the log of the latest-version table without reading
+  it. Readers pick the latest row per key, so a micro-batch replayed after a failure changes nothing.
 
 Arrival order and lateness never change the final result: it equals the batch job over all rows.
 """
@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cloakspark.plans import recipes
-from cloakspark.plans.upsert import upsert_latest
+from cloakspark.plans.upsert import append_latest
 from cloakspark.sources.formats import SPARK_FORMAT
 
 
@@ -90,11 +90,11 @@ def stream_order_upserts(
     key: str = "order_id",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Merge every micro-batch of order messages into the latest-version table at ``table_path``."""
-    spark = orders.sparkSession
+    """Add every micro-batch of order messages to the latest-version table at ``table_path``; compact it now and
+    then with :func:`cloakspark.plans.upsert.compact_latest`."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, batch, table_path, key)
+        append_latest(batch, table_path, key)
 
     writer = orders.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

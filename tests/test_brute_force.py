@@ -312,12 +312,19 @@ def test_day_ordinal_with_bursts_ties_and_missing_times(spark):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_resumed_directory_export(spark, folder):
     d = _dir(folder)
-    got = jobs.export_directory_resume(spark, d)
-    trimmed = jobs.export_directory_trimmed(spark, d)
-    _check(got.drop("resume"), trimmed.columns, spark_rows(trimmed, trimmed.columns))
-    states = Counter((r["kind"], r["action"], r["resume"]) for r in got.collect())
-    for (kind, action, resume), _ in states.items():
-        if action != "exported":
-            assert resume is None
+    got = {r["path"]: r for r in jobs.export_directory_resume(spark, d).collect()}
+    listed = [r["path"] for r in jobs.scan_path_filtered(spark, d).collect()]
+    assert sorted(got) == sorted(listed)
+    rows = Counter()
+    for table, column in (("product_snapshots", "1"), ("reconciled_orders", "size(line_items)"), ("browse_events", "1")):
+        read = spark.read.parquet(f"{d}/{table}.parquet").selectExpr("source_file", f"{column} AS n")
+        for source, n in read.collect():
+            # A file counts for the entry right below the incoming folder that holds it.
+            rows["/".join((source or "").split("/")[:5])] += max(n or 0, 0)
+    for path, r in got.items():
+        if r["action"] == "exported":
+            assert r["rows_written"] == rows[path]
+            assert r["resume"] == ("kept" if r["kind"] == "products" else "written")
         else:
-            assert resume == ("kept" if kind == "products" else "written")
+            assert r["rows_written"] is None and r["resume"] is None
+    assert {r["action"] for r in got.values()} == {"exported", "error", "skipped"}

@@ -101,9 +101,11 @@ def test_csv_files_with_reordered_headers_bind_by_name(spark):
     a, b = f"{root}/a.csv", f"{root}/b.csv"
     _write_text(a, "product_id,title\n1,one\n")
     _write_text(b, "title,product_id,cost\ntwo,2,9\n")
-    df = readers.read_tagged(spark, [a, b], "csv")
-    got = {(r["product_id"], r["title"], r["cost"]) for r in df.collect()}
-    assert got == {("1", "one", None), ("2", "two", "9")}
+    first, second = readers.read_tagged(spark, [a, b], "csv")
+    assert first.columns == ["product_id", "title", "source_file"]
+    assert second.columns == ["title", "product_id", "cost", "source_file"]
+    assert [tuple(r)[:-1] for r in first.union(second.select("product_id", "title", "source_file")).collect()] == [
+        ("1", "one"), ("2", "two")]
 
 
 def test_write_per_source_makes_one_folder_per_input(spark):
@@ -148,6 +150,18 @@ def test_listing_reports_files_and_folders(spark):
     assert "notes.txt" not in found
 
 
+WRITTEN = {
+    "products": "product_id string, title string, description string",
+    "orders": "contact_id int, event_date timestamp, product_id string",
+    "browse": "customer_id int, contact_id int, product_id string, event_date timestamp, url string",
+}
+
+
+def _read_back(spark, manifest, out, kind, schema=None):
+    (rows,) = exports.read_exported(spark, manifest, out, kind, schema)
+    return rows
+
+
 def test_trimmed_directory_export_end_to_end(spark):
     root, out = _scratch(), _scratch() + "/export"
     _incoming(spark, root)
@@ -166,20 +180,18 @@ def test_trimmed_directory_export_end_to_end(spark):
     written = {r["kind"]: r["rows_written"] for r in result.filter("action = 'exported'").collect()}
     assert written == {"products": 2, "orders": 3, "browse": 3}
 
-    products = readers.read_csv(spark, f"{out}/products", header=False)
-    # product_id, title and description without a header, then the partition column
-    assert products.columns == ["_c0", "_c1", "_c2", "output_name"]
-    orders = spark.read.parquet(f"{out}/orders")
-    assert sorted(orders.columns) == ["contact_id", "event_date", "output_name", "product_id"]
-    assert Counter(r["contact_id"] for r in orders.collect()) == Counter({-1712319331: 2, 42: 1})
-    browse = spark.read.format(SPARK_FORMAT["avro"]).load(f"{out}/browse")
-    assert "extra" not in browse.columns and browse.count() == 3
+    back = {kind: _read_back(spark, result, out, kind, schema) for kind, schema in WRITTEN.items()}
+    assert {r["product_id"] for r in back["products"].collect()} == {"P-0001", "P-0002"}
+    assert Counter(r["contact_id"] for r in back["orders"].collect()) == Counter({-1712319331: 2, 42: 1})
+    assert back["browse"].count() == 3
+    names = {r["output_name"] for r in result.filter("action = 'exported'").collect()}
+    assert set(os.listdir(out)) == names
 
     with pytest.raises(FileExistsError):
         exports.export_routed(spark, manifest, datasets, out, q, exports.trimmed_recipes("murmur3"))
     again = exports.export_routed(spark, manifest, datasets, out, q, exports.trimmed_recipes("murmur3"), resume=True)
     assert {r["kind"]: r["rows_written"] for r in again.filter("action = 'exported'").collect()} == written
-    assert spark.read.parquet(f"{out}/orders").count() == 3
+    assert _read_back(spark, result, out, "orders", WRITTEN["orders"]).count() == 3
 
 
 def test_an_error_entry_blocks_every_write(spark):
@@ -203,9 +215,8 @@ def test_full_export_routes_by_suffix_alone(spark):
     datasets = exports.read_manifest_datasets(spark, manifest)
     result = exports.export_routed(spark, manifest, datasets, out, q, exports.full_recipes())
     assert {r["kind"]: r["rows_written"] for r in result.collect()} == {"products": 1, "orders": 3}
-    copied = readers.read_csv(spark, f"{out}/products")
-    assert copied.columns == ["a", "b", "output_name"]
-    orders = spark.read.parquet(f"{out}/orders")
+    assert _read_back(spark, result, out, "products").columns == ["a", "b", "source_file"]
+    orders = _read_back(spark, result, out, "orders")
     assert {r["contact_id"] for r in orders.collect()} == {49, None, 50}
     assert "note" in orders.columns
 
@@ -230,10 +241,15 @@ def test_single_file_exports(spark):
     out = _scratch() + "/one"
     result = exports.export_file_trimmed(spark, f"{root}/a_product_reconciled-orders_1.parquet", out)
     assert [(r["kind"], r["action"], r["rows_written"]) for r in result.collect()] == [("orders", "exported", 3)]
-    assert spark.read.parquet(f"{out}/orders").count() == 3
+    assert _read_back(spark, result, out, "orders").count() == 3
 
-    wrong = exports.export_file_trimmed(spark, f"{root}/sub/a_product_snapshots_2.csv", _scratch() + "/x")
-    assert [r["action"] for r in wrong.collect()] == ["exported"]
+    # Another file goes to the same folder; the same file again is an error.
+    for name in ("a_product_snapshots_1.csv", "sub/a_product_snapshots_2.csv"):
+        other = exports.export_file_trimmed(spark, f"{root}/{name}", out)
+        assert [(r["action"], r["rows_written"]) for r in other.collect()] == [("exported", 2)]
+    with pytest.raises(FileExistsError):
+        exports.export_file_trimmed(spark, f"{root}/a_product_snapshots_1.csv", out)
+    assert len(os.listdir(out)) == 3
 
     full = exports.export_file_full(spark, f"{root}/a_browse-data_processed_1.avro", _scratch() + "/full")
     assert [(r["kind"], r["rows_written"]) for r in full.collect()] == [("browse", 3)]
@@ -282,17 +298,17 @@ def test_surrogate_directory_export_translates_through_the_mappings(spark):
     manifest = exports.route_trimmed(listing.direct_children(listing_df, q))
     datasets = exports.read_manifest_datasets(spark, manifest)
     contacts = surrogate.surrogate_mapping(
-        surrogate.distinct_identifiers(datasets["orders"].unionByName(datasets["browse"], allowMissingColumns=True),
+        surrogate.distinct_identifiers(datasets["orders"][0].unionByName(datasets["browse"][0], allowMissingColumns=True),
                                        "contact_id"), "seed-f").checkpoint()
-    sessions = surrogate.surrogate_mapping(surrogate.distinct_identifiers(datasets["browse"], "customer_id"),
+    sessions = surrogate.surrogate_mapping(surrogate.distinct_identifiers(datasets["browse"][0], "customer_id"),
                                            "seed-g").checkpoint()
     result = exports.export_directory_surrogate(spark, listing_df, datasets, out, q, contacts, sessions)
     assert {r["kind"]: r["rows_written"] for r in result.filter("action = 'exported'").collect()} == {
         "products": 2, "orders": 3, "browse": 3}
     token = {r["key"]: r["token"] for r in contacts.collect()}
-    orders = spark.read.parquet(f"{out}/orders")
+    orders = _read_back(spark, result, out, "orders")
     assert Counter(r["contact_id"] for r in orders.collect()) == Counter({token["1"]: 2, None: 1})
-    browse = spark.read.format(SPARK_FORMAT["avro"]).load(f"{out}/browse")
+    browse = _read_back(spark, result, out, "browse")
     session = {r["key"]: r["token"] for r in sessions.collect()}
     assert Counter((r["customer_id"], r["contact_id"]) for r in browse.collect()) == Counter(
         {(session["s-1"], token["1"]): 1, (None, None): 1, (session["s-é"], token["3"]): 1})
@@ -315,17 +331,43 @@ def test_routing_tests_the_whole_path_and_child_folders(spark):
     assert [r["path"].rsplit("/", 1)[-1] for r in marked.collect()] == ["set_product_reconciled-orders.parquet"]
 
 
-def test_resume_reports_kept_completed_and_written(spark):
+def test_resume_writes_what_is_missing(spark):
     root, out = _scratch(), _scratch() + "/export"
     _incoming(spark, root)
     q = qualify(spark, root)
-    listing_df = listing.list_directory(spark, root)
-    manifest = exports.route_trimmed(listing.direct_children(listing_df, q))
+    manifest = exports.route_trimmed(listing.direct_children(listing.list_directory(spark, root), q))
     datasets = exports.read_manifest_datasets(spark, manifest)
-    exports.export_routed(spark, manifest.filter("kind = 'products'"), datasets, out, q, exports.trimmed_recipes())
-    os.makedirs(f"{out}/orders/_temporary")  # what a write stopped before its commit leaves behind
-    result = exports.export_directory_resume(spark, listing_df, datasets, out, q)
-    states = {r["kind"]: (r["resume"], r["rows_written"]) for r in result.filter("action = 'exported'").collect()}
-    assert states == {"products": ("kept", 2), "orders": ("completed", 3), "browse": ("written", 3)}
-    assert spark.read.parquet(f"{out}/orders").count() == 3
-    assert readers.read_csv(spark, f"{out}/products", header=False).count() == 2
+    exports.export_routed(spark, manifest.filter("kind <> 'browse'"), datasets, out, q, exports.trimmed_recipes())
+    # A second orders dataset and a stray file arrive before the rerun.
+    writers.write_dataset(_orders(spark), f"{root}/b_product_reconciled-orders_2.parquet", "parquet")
+    _write_text(f"{root}/stray.csv", "a,b\n1,2\n")
+    later = listing.list_directory(spark, root)
+    datasets = exports.read_manifest_datasets(spark, exports.route_trimmed(listing.direct_children(later, q)))
+    result = exports.export_directory_resume(spark, later, datasets, out, q)
+    states = sorted((r["kind"], r["resume"], r["rows_written"]) for r in result.filter("action = 'exported'").collect())
+    assert states == [("browse", "written", 3), ("orders", "kept", 3), ("orders", "written", 3), ("products", "kept", 2)]
+    assert result.filter("action = 'error' AND path LIKE '%stray.csv'").count() == 1
+    assert _read_back(spark, result, out, "orders").count() == 6
+
+
+def test_files_keep_their_own_columns(spark):
+    root, out = _scratch(), _scratch() + "/export"
+    _write_text(f"{root}/a.csv", "product_id,price.usd\n1,9\n")
+    _write_text(f"{root}/b.csv", "title,product_id\nx,2\n")
+    for fmt, rows in (("parquet", _orders(spark)), ("avro", _browse(spark))):
+        writers.write_dataset(rows, f"{root}/wide.{fmt}", fmt)
+        writers.write_dataset(rows.select("contact_id", *(["customer_id"] if fmt == "avro" else [])), f"{root}/slim.{fmt}", fmt)
+    q = qualify(spark, root)
+    entries = listing.list_directory(spark, root)
+    datasets = exports.read_manifest_datasets(spark, exports.route_full(listing.direct_children(entries, q)))
+    manifest = exports.export_directory_full(spark, entries, datasets, out, q)
+    columns = {
+        rows.first()["source_file"].rsplit("/", 1)[-1]: rows.columns[:-1]
+        for kind in ("products", "orders", "browse")
+        for rows in exports.read_exported(spark, manifest, out, kind)
+    }
+    assert columns == {
+        "a.csv": ["product_id", "price.usd"], "b.csv": ["title", "product_id"],
+        "wide.parquet": _orders(spark).columns, "slim.parquet": ["contact_id"],
+        "wide.avro": _browse(spark).columns, "slim.avro": ["contact_id", "customer_id"],
+    }

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cloakspark import jobs
 from cloakspark.operators import dedupe, surrogate
 from cloakspark.plans import recipes
+from cloakspark.session import written
 
 
 def _plan(df) -> str:
@@ -59,13 +60,16 @@ def test_collisions_aggregate_without_pairs(spark, tables):
     assert "Python" not in plan
 
 
-def test_small_mapping_is_broadcast_and_large_one_is_shuffled(spark):
+def test_a_mapping_is_broadcast_by_its_size_only(spark):
     rows = spark.createDataFrame([(i,) for i in range(50)], "k bigint")
-    mapping = surrogate.surrogate_mapping(surrogate.distinct_identifiers(rows, "k"), "seed-p").checkpoint()
-    small = _plan(surrogate.surrogate_lookup(rows, "k", mapping))
-    assert "BroadcastHashJoin" in small
-    large = _plan(surrogate.surrogate_lookup(rows, "k", mapping, broadcast_max_rows=10))
-    assert "BroadcastHashJoin" not in large
+    mapping = written(surrogate.surrogate_mapping(surrogate.distinct_identifiers(rows, "k"), "seed-p"), "mapping")
+    assert "BroadcastHashJoin" in _plan(surrogate.surrogate_lookup(rows, "k", mapping))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10b")
+    try:
+        assert "BroadcastHashJoin" not in _plan(surrogate.surrogate_lookup(rows, "k", mapping))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_samples_limit_each_group_before_the_shuffle(spark, tables):

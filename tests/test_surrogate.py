@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections import Counter
 
 import pytest
@@ -11,13 +12,14 @@ from pyspark.errors import PySparkException
 
 from cloakspark.operators import surrogate
 
-# Ten rows over six keys with frequencies 2, 2, 1, 1, 1 and 3, some rows repeated whole.
-ROWS = [(1, 0.5), (1, 0.5), (2, 1.5), (2, 2.5), (3, 3.0), (4, 4.0), (5, 5.0), (6, 6.0), (6, 6.0), (6, 7.0)]
+# Loyalty card codes with repeats, a missing code, and codes that differ by case or a leading zero only.
+ROWS = [("007", 3.5), ("7", 1.0), (None, 2.0), ("ab", 4.0), ("AB", 4.0), ("7", 8.0), (None, 2.0)]
+CODES = 4
 
 
 @pytest.fixture(scope="module")
 def values(spark):
-    return spark.createDataFrame(ROWS, "id int, val double")
+    return spark.createDataFrame(ROWS, "id string, val double")
 
 
 def _pairs(df, col, out):
@@ -33,7 +35,8 @@ def test_surrogate_column_is_dense_and_one_to_one(values):
     forward = {}
     for k, t in pairs:
         assert forward.setdefault(k, t) == t
-    assert sorted(int(t) for t in forward.values()) == list(range(6))
+    assert forward.pop(None) is None
+    assert sorted(int(t) for t in forward.values()) == list(range(CODES))
     assert Counter(r["val"] for r in out.collect()) == Counter(v for _, v in ROWS)
 
 
@@ -43,17 +46,38 @@ def test_mapping_depends_on_seed_only(spark, values):
     again = {r["key"]: r["token"] for r in surrogate.surrogate_mapping(keys.repartition(5), "seed-a").collect()}
     assert a == again
     few_buckets = {r["key"]: r["token"] for r in surrogate.surrogate_mapping(keys, "seed-a", buckets=2).collect()}
-    assert sorted(few_buckets.values(), key=int) == [str(i) for i in range(6)]
+    assert sorted(few_buckets.values(), key=int) == [str(i) for i in range(CODES)]
 
 
-def test_lookup_shuffle_path_equals_broadcast_path(spark, values):
+def test_shuffled_lookup_equals_broadcast_lookup(spark, values):
     mapping = surrogate.surrogate_mapping(surrogate.distinct_identifiers(values, "id"), "seed-b")
-    with_nulls = values.unionByName(spark.createDataFrame([(None, 9.0), (None, 9.0)], "id int, val double"))
-    small = surrogate.surrogate_lookup(with_nulls, "id", mapping, out_col="t")
-    big = surrogate.surrogate_lookup(with_nulls, "id", mapping, out_col="t", broadcast_max_rows=0)
-    assert Counter(_pairs(small, "id", "t")) == Counter(_pairs(big, "id", "t"))
-    assert Counter(_pairs(big, "id", "t"))[(None, None)] == 2
-    assert with_nulls.count() == big.count()
+    small = Counter(_pairs(surrogate.surrogate_lookup(values, "id", mapping, out_col="t"), "id", "t"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = Counter(_pairs(surrogate.surrogate_lookup(values, "id", mapping, out_col="t"), "id", "t"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert small == big and big[(None, None)] == 2
+
+
+def test_stored_mapping_follows_tables_and_seed(spark, odd_dir):
+    from cloakspark import jobs
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("reconciled_orders", "browse_events"):
+        rows = spark.read.parquet(f"{odd_dir}/{name}.parquet")
+        rows.filter("contact_id % 2 = 0").write.parquet(f"{folder}/{name}.parquet")
+    half = {r["key"]: r["token"] for r in jobs.surrogate_mapping(spark, folder).collect()}
+    rows.write.mode("append").parquet(f"{folder}/browse_events.parquet")
+    more = {r["key"]: r["token"] for r in jobs.surrogate_mapping(spark, folder).collect()}
+    assert set(half) < set(more) and sorted(map(int, more.values())) == list(range(len(more)))
+    assert jobs.surrogate_lookup(spark, folder).count() > 0
+    seed = spark.conf.get(jobs.SEED_CONF)
+    spark.conf.set(jobs.SEED_CONF, "another")
+    assert {r["key"]: r["token"] for r in jobs.surrogate_mapping(spark, folder).collect()} != more
+    spark.conf.set(jobs.SEED_CONF, seed)
+    assert {r["key"]: r["token"] for r in jobs.surrogate_mapping(spark, folder).collect()} == more
 
 
 def test_lookup_of_unknown_key_fails(spark, values):
