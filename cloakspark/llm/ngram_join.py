@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -202,6 +202,16 @@ def _compare_block(percent: int) -> Callable:
     return run
 
 
+def _own_block(n_blocks: str) -> Column:
+    """The one block, of as many as a column says, that a node belongs to."""
+    return F.pmod(F.xxhash64("node"), F.col(n_blocks)).cast("int")
+
+
+def _every_block(n_blocks: str) -> Column:
+    """One row per block."""
+    return F.explode(F.sequence(F.lit(0), F.col(n_blocks) - 1))
+
+
 def _links(spark: SparkSession, docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """Enough links ``(u, v)`` between similar nodes to connect every group of them."""
     keys = nodes.select("node", F.explode("keys").alias("key"))
@@ -238,10 +248,8 @@ def _links(spark: SparkSession, docs: DataFrame, nodes: DataFrame, size: int, pe
         F.ceil(F.sum(F.when(F.col("odd"), F.col("bytes")).otherwise(0)) / BLOCK_BYTES).cast("int").alias("odd_blocks"),
     )
     open_members = members.join(blocks.filter("members > 2 and odd_blocks > 0"), "pivot")
-    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    all_rows = open_members.select("pivot", "node", F.lit(False).alias("odd"), own("blocks").alias("b"), every("odd_blocks").alias("o"))
-    odd_rows = open_members.filter("odd").select("pivot", "node", "odd", every("blocks").alias("b"), own("odd_blocks").alias("o"))
+    all_rows = open_members.select("pivot", "node", F.lit(False).alias("odd"), _own_block("blocks").alias("b"), _every_block("odd_blocks").alias("o"))
+    odd_rows = open_members.filter("odd").select("pivot", "node", "odd", _every_block("blocks").alias("b"), _own_block("odd_blocks").alias("o"))
     blocked = all_rows.unionByName(odd_rows).join(sets, "node")
     rest = blocked.groupBy("pivot", "b", "o").applyInArrow(_compare_block(percent), "u bigint, v bigint")
     return direct.union(stored(spark, rest, "block-links"))

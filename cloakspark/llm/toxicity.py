@@ -226,7 +226,10 @@ def train_toxicity(sample: DataFrame, good_words: int = 6000, hard_words: int =
     nothing = ToxicityModel(np.zeros(1 << 20, np.float32), 0.0, (0.0, float(np.log(0.05 / 0.95))))
     if not len(picks) or not len(clean):
         return nothing
-    spell = lambda ids: vocabulary.take(pa.array(ids)).to_pylist()
+
+    def spell(ids: np.ndarray) -> list[bytes]:
+        return vocabulary.take(pa.array(ids)).to_pylist()
+
     codes = np.frombuffer(b"".join(vocabulary.to_pylist()), np.uint8)
     lengths = np.diff(np.frombuffer(vocabulary.buffers()[1], np.int32)[: len(vocabulary) + 1])
     starts = np.cumsum(lengths) - lengths
