@@ -15,6 +15,9 @@ The join never compares all pairs. It works on sketches:
    documents, in blocks, so a group of a million copies costs about a million comparisons.
 
 Documents with equal shingle sets are one node from the start, so exact copies are never expanded into pairs.
+
+Totals per word, pivot or group are written out before they are joined back, so that adaptive execution can split the
+rows of a hot one over several tasks.
 """
 
 from __future__ import annotations
@@ -219,7 +222,7 @@ def _links(spark: SparkSession, docs: DataFrame, nodes: DataFrame, size: int, pe
     shared = stored(spark, keys.withColumn("sharing", sharing).filter("sharing > 1").distinct(), "shared-words")
     central = shared.groupBy("node").agg(F.sum("sharing").alias("weight"))
     pivots = shared.join(central, "node").groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("pivot"))
-    near = shared.join(pivots, "key").filter("node <> pivot").select("pivot", "node").distinct()
+    near = shared.join(stored(spark, pivots, "pivots"), "key").filter("node <> pivot").select("pivot", "node").distinct()
     near = stored(spark, near, "near-pivots")
 
     compared = near.select("node").union(near.select("pivot")).distinct()
@@ -234,7 +237,7 @@ def _links(spark: SparkSession, docs: DataFrame, nodes: DataFrame, size: int, pe
     direct = stored(spark, pairs.mapInArrow(_compare_pairs(percent), "u bigint, v bigint"), "pivot-links")
 
     # Documents outside their pivot's group so far may still be similar to another document of that pivot.
-    groups = connected_components(direct).select("node", "root")
+    groups = stored(spark, connected_components(direct).select("node", "root"), "pivot-groups")
     members = near.union(near.select("pivot", F.col("pivot").alias("node")).distinct())
     root = F.coalesce("root", "node").alias("root")
     members = members.join(groups, "node", "left").select("pivot", "node", root)
@@ -247,7 +250,8 @@ def _links(spark: SparkSession, docs: DataFrame, nodes: DataFrame, size: int, pe
         F.ceil(F.sum("bytes") / BLOCK_BYTES).cast("int").alias("blocks"),
         F.ceil(F.sum(F.when(F.col("odd"), F.col("bytes")).otherwise(0)) / BLOCK_BYTES).cast("int").alias("odd_blocks"),
     )
-    open_members = members.join(blocks.filter("members > 2 and odd_blocks > 0"), "pivot")
+    blocks = stored(spark, blocks.filter("members > 2 and odd_blocks > 0"), "blocks")
+    open_members = members.join(blocks, "pivot")
     all_rows = open_members.select("pivot", "node", F.lit(False).alias("odd"), _own_block("blocks").alias("b"), _every_block("odd_blocks").alias("o"))
     odd_rows = open_members.filter("odd").select("pivot", "node", "odd", _every_block("blocks").alias("b"), _own_block("odd_blocks").alias("o"))
     blocked = all_rows.unionByName(odd_rows).join(sets, "node")
@@ -275,7 +279,7 @@ def near_duplicate_groups(
     groups = connected_components(_links(spark, docs, nodes, size, percent))
     found = nodes.filter("n > 0").groupBy("node").agg(F.min("id").alias("least"))
     found = found.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = found.groupBy("root").agg(F.min("least").alias("component"))
+    least = stored(spark, found.groupBy("root").agg(F.min("least").alias("component")), "smallest-ids")
     labels = found.join(least, "root").select("node", "component")
     labelled = nodes.select("id", "n", F.when(F.col("n") > 0, F.col("node")).alias("node")).join(labels, "node", "left")
     return labelled.select(
