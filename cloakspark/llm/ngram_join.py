@@ -26,7 +26,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -218,8 +218,9 @@ def _every_block(n_blocks: str) -> Column:
 def _links(spark: SparkSession, docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """Enough links ``(u, v)`` between similar nodes to connect every group of them."""
     keys = nodes.select("node", F.explode("keys").alias("key"))
-    sharing = F.count("*").over(Window.partitionBy("key"))
-    shared = stored(spark, keys.withColumn("sharing", sharing).filter("sharing > 1").distinct(), "shared-words")
+    sharing = keys.groupBy("key").agg(F.count("*").alias("sharing"), F.min("node").alias("a"), F.max("node").alias("b"))
+    sharing = stored(spark, sharing.filter("a <> b").select("key", "sharing"), "word-counts")
+    shared = stored(spark, keys.join(sharing, "key").distinct(), "shared-words")
     central = shared.groupBy("node").agg(F.sum("sharing").alias("weight"))
     pivots = shared.join(central, "node").groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("pivot"))
     near = shared.join(stored(spark, pivots, "pivots"), "key").filter("node <> pivot").select("pivot", "node").distinct()
