@@ -14,6 +14,7 @@ from cloakspark.llm.ngram_join import near_duplicate_groups
 from cloakspark.llm.packing import pack_documents
 from cloakspark.llm.quality_classifier import score_quality, train_embeddings
 from cloakspark.llm.quality_rules import COUNTS, judge_quality, train_logistic
+from cloakspark.llm.secrets import find_secrets, listed
 from cloakspark.llm.sharding import assign_shards
 from cloakspark.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from cloakspark.session import ship_package
@@ -97,3 +98,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds secrets, with a checksum of those that are told by their form alone."""
+    found = find_secrets(read_table(spark, tables_dir, "documents"))
+    formal = F.filter("secrets", lambda s: s["kind"] != "entropy")
+    counts = [
+        F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+        for kind in ("assign", "access", "hex")
+    ]
+    return found.select("doc_id", *counts, F.sha2(listed(formal), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
