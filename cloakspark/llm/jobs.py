@@ -14,6 +14,7 @@ from cloakspark.llm.ngram_join import near_duplicate_groups
 from cloakspark.llm.packing import pack_documents
 from cloakspark.llm.quality_classifier import score_quality, train_embeddings
 from cloakspark.llm.quality_rules import COUNTS, judge_quality, train_logistic
+from cloakspark.llm.ranked_search import search
 from cloakspark.llm.secrets import find_secrets, listed
 from cloakspark.llm.sharding import assign_shards
 from cloakspark.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -109,3 +110,9 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         for kind in ("assign", "access", "hex")
     ]
     return found.select("doc_id", *counts, F.sha2(listed(formal), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return search(docs, benchmark)

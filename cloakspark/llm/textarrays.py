@@ -108,6 +108,13 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def translated(texts: pa.Array | pa.ChunkedArray, table: np.ndarray) -> pa.Array:
+    """The texts with every byte replaced by its entry in a table, which must leave non-ASCII bytes as they are."""
+    data, bounds = text_bytes(texts)
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds)), pa.py_buffer(table[data])]
+    return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, lower: bool = False) -> np.ndarray:
     """A hash of the bytes from each start to the next one, spaces left out."""
     if not len(starts):
