@@ -12,6 +12,7 @@ from cloakspark.llm.labelled import in_fold, labelled_sample
 from cloakspark.llm.line_dedup import repeated_lines
 from cloakspark.llm.ngram_join import near_duplicate_groups
 from cloakspark.llm.packing import pack_documents
+from cloakspark.llm.phrases import collocations
 from cloakspark.llm.quality_classifier import score_quality, train_embeddings
 from cloakspark.llm.quality_rules import COUNTS, judge_quality, train_logistic
 from cloakspark.llm.ranked_search import search
@@ -89,12 +90,12 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return benchmark_leaks(docs, benchmark)
 
 
-def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a checksum of its token ids.
 
-    ``tokenizer_dir`` holds the tokenizer file; by default the environment variable TOKENIZER_DIR names it.
+    The environment variable TOKENIZER_DIR names the folder that holds the tokenizer file.
     """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     packed = pack_documents(read_table(spark, tables_dir, "documents"), path)
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
@@ -116,3 +117,8 @@ def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best."""
     docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
     return search(docs, benchmark)
+
+
+def mined_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, tables_dir, "documents"))

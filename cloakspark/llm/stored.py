@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cloakspark.session import fresh_folder
 
-FILTER_BITS = 1 << 24  # 2 MB, whatever the number of ids
+FILTER_BITS = 1 << 24  # 2 MB
+MOST_BITS = 1 << 27  # 16 MB, whatever the number of ids
 
 
 def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
@@ -24,11 +25,16 @@ def spot_of(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)).alias("spot")
 
 
-def wanted_ids(spots: DataFrame) -> np.ndarray:
+def filter_bits(ids: int) -> int:
+    """Places for a filter of so many ids: 16 each, up to a bound beyond which more other ids share one."""
+    return min(MOST_BITS, max(FILTER_BITS, 1 << (16 * ids).bit_length()))
+
+
+def wanted_ids(spots: DataFrame, places: int = FILTER_BITS) -> np.ndarray:
     """A bit for each place taken by a wanted id. Other ids may share a place; joins later sort those out."""
     bit = F.expr("shiftleft(1L, cast(spot & 63 as int))")
     rows = spots.groupBy(F.shiftright("spot", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    words = np.zeros(FILTER_BITS // 64, np.int64)
+    words = np.zeros(places // 64, np.int64)
     words[rows["at"].to_numpy()] = rows["bits"].to_numpy()
     return words
 
