@@ -106,9 +106,9 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document holds secrets, with a checksum of those that are told by their form alone."""
     found = find_secrets(read_table(spark, tables_dir, "documents"))
     formal = F.filter("secrets", lambda s: s["kind"] != "entropy")
+    kinds = F.transform("secrets", lambda s: s["kind"])
     counts = [
-        F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-        for kind in ("assign", "access", "hex")
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")
     ]
     return found.select("doc_id", *counts, F.sha2(listed(formal), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 

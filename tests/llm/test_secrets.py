@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 import re
 from collections import Counter
 
+from cloakspark.llm import jobs
 from cloakspark.llm.secrets import ALLOWED, KINDS, LEAST_BITS, WINDOW, find_secrets
 
 VALUE = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -58,3 +60,16 @@ def test_no_rows_and_no_python(spark):
     assert empty.collect() == []
     plan = empty._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Exchange" not in plan
+
+
+def test_digest_of_the_corpus_job(spark, odd_dir):
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
+    rows = jobs.secret_spans(spark, odd_dir).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        spans = _plain(texts[row["doc_id"]])
+        formal = [s for s in spans if s[1] != "entropy"]
+        assert [row["n_assign"], row["n_access"], row["n_hex"]] == [sum(s[1] == k for s in formal) for k in KINDS[:3]]
+        written = [",".join(f"{kind}:{start}:{end}" for start, kind, end in some) for some in (formal, spans)]
+        assert row["base_sha256"] == hashlib.sha256(written[0].encode()).hexdigest()
+        assert row["spans"] == written[1]
