@@ -27,8 +27,8 @@ from cloakspark.llm.tries import Trie, build_trie
 
 PHRASES_PER_TRIE = 1 << 18  # some 10 MB
 TRIES_AT_ONCE = 16
-SLICE = 8 << 20
-HELD = 1 << 22  # hashes that a task adds up before it hands them on
+HELD = 1 << 21  # hashes or states that a task gathers before it adds them up
+KNOWN = 1 << 20
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _BYTES[ord("A") : ord("Z") + 1] += 32
@@ -106,7 +106,7 @@ def _add_up(size: int, shorter: np.ndarray | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
-            for part in slices(batch, "text", SLICE):
+            for part in slices(batch, "text"):
                 held.append(_likely_at(_Text(part), size, shorter)[1])
                 if sum(map(len, held)) >= HELD:
                     yield summed(held)
@@ -118,21 +118,23 @@ def _add_up(size: int, shorter: np.ndarray | None):
 
 
 def _spell(likely: list[np.ndarray]):
-    """The text of every phrase that may be frequent, about once a task."""
+    """The text of every phrase that may be frequent, once or a few times a task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.zeros(0, np.uint64)
+        known = np.zeros(KNOWN, np.uint64)  # the last phrase written for each place
+        known[0] = 1
         for batch in batches:
-            for part in slices(batch, "text", SLICE):
+            for part in slices(batch, "text"):
                 text = _Text(part)
                 for size, wanted in enumerate(likely, 1):
                     at, keys = _likely_at(text, size, likely[size - 2] if size > 1 else None)
                     kept = _in_filter(keys, wanted)
                     keys, place = np.unique(keys[kept], return_index=True)
                     at = at[kept][place]
-                    new = ~np.isin(keys, known, assume_unique=True)
+                    spot = keys & np.uint64(KNOWN - 1)
+                    new = known[spot] != keys
+                    known[spot] = keys
                     keys, at = keys[new], at[new]
-                    known = np.concatenate((known, keys))
                     group = part["group"].take(pa.array(text.owner[at]))
                     columns = [group, text.phrases(at, size).cast(pa.string()), pa.array(keys.view(np.int64))]
                     yield pa.RecordBatch.from_arrays(columns, ["group", "phrase", "key"])
@@ -186,25 +188,33 @@ def _count(sent, longest: int):
             return np.where(vocabulary[at] == hashes, at, len(vocabulary))
 
         reached = [np.zeros(len(t.base), np.int64) for t in tries]
+        ended: list[list[np.ndarray]] = [[] for _ in tries]
+
+        def add_up(least: int) -> None:
+            for total, states in zip(reached, ended):
+                if sum(map(len, states)) > least:
+                    total += np.bincount(np.concatenate(states), minlength=len(total))
+                    states.clear()
+
         for batch in batches:
-            for part in slices(batch, "text", SLICE):
+            for part in slices(batch, "text"):
                 text = _Text(part)
                 words, groups = places(text.words.hashes), places(text.groups)
-                for trie, number, total in zip(tries, numbers, reached):
+                for trie, number, states_ended in zip(tries, numbers, ended):
                     roots = np.full(len(groups), -1)
                     some, states = trie.step(np.zeros(len(groups), np.int32), number[groups])
                     roots[some] = states
                     own = number[words]
                     at = np.flatnonzero((own >= 0) & (roots[text.owner] >= 0))
                     states = roots[text.owner[at]]
-                    ended = []
                     for k in range(longest):
                         on, states = trie.step(states, own[at + k])
                         at = at[on]
-                        ended.append(states)
+                        states_ended.append(states)
                         more = text.joined[at + k]
                         at, states = at[more], states[more]
-                    total += np.bincount(np.concatenate(ended), minlength=len(total))
+                add_up(HELD // 4)
+        add_up(0)
         for name, total in zip(names, reached):
             state = np.flatnonzero(total)
             columns = [pa.array(np.full(len(state), name)), pa.array(state), pa.array(total[state])]
@@ -215,7 +225,7 @@ def _count(sent, longest: int):
 
 def _word_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text", SLICE):
+        for part in slices(batch, "text"):
             columns = [part["group"], pa.array(_Text(part).words.counts)]
             totals = pa.Table.from_arrays(columns, ["group", "n"]).group_by("group").aggregate([("n", "sum")])
             yield from totals.select(["group", "n_sum"]).rename_columns(["group", "n"]).to_batches()
