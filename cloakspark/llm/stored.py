@@ -20,6 +20,14 @@ def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """A name for a helper column that no column of a table has; Spark doesn't tell upper from lower case in names."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def spot_of(column: str) -> Column:
     """The place of an id in the filter, as column ``spot``."""
     return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)).alias("spot")
