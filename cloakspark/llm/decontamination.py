@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cloakspark.llm.stored import spare_name
 from cloakspark.llm.textarrays import mix, slices, split_words, windows
 
 RUN = 5
@@ -174,5 +175,5 @@ def benchmark_leaks(
 
 def drop_leaking(docs: DataFrame, leaks: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents that no row of ``leaks`` names, with all their columns; rows without an id are kept."""
-    gone = leaks.select(F.col(id_col).alias("_gone")).distinct()
-    return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
+    gone = spare_name(docs, "gone")
+    return docs.join(leaks.select(F.col(id_col).alias(gone)).distinct(), F.col(id_col) == F.col(gone), "left_anti")

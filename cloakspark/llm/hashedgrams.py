@@ -21,10 +21,11 @@ LOOK_BACK = 4
 
 
 def _repeat_buckets(words: Words) -> np.ndarray:
-    """1 for a word equal to one of the last few words, which may belong to the text before; else 0."""
+    """1 for a word equal to one of the last few words of its text, else 0."""
     repeats = np.zeros(len(words.hashes), bool)
+    owner = words.texts()
     for k in range(1, LOOK_BACK + 1):
-        repeats[k:] |= words.hashes[k:] == words.hashes[:-k]
+        repeats[k:] |= (words.hashes[k:] == words.hashes[:-k]) & (owner[k:] == owner[:-k])
     return repeats.astype(np.int32)
 
 

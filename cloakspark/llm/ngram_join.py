@@ -39,6 +39,7 @@ PER_SLICE = 5.3  # shingles per slice for the largest sets of a band
 LEAST_IN_SLICE = 3  # fewer shingles make no key
 SMALL = 12  # sets up to this size are joined on their shingles
 BLOCK_BYTES = 4 << 20  # shingles of a block of documents that are compared with each other
+BLOCK_ROWS = 2048
 
 
 def _bands(percent: int) -> np.ndarray:
@@ -245,7 +246,8 @@ def _links(spark: SparkSession, docs: DataFrame, nodes: DataFrame, size: int, pe
     pivot_root = groups.select(F.col("node").alias("pivot"), F.col("root").alias("pivot_root"))
     members = members.join(pivot_root, "pivot", "left")
     members = members.withColumn("odd", F.col("root") != F.coalesce("pivot_root", "pivot"))
-    lengths = sets.select("node", F.length("shingles").alias("bytes"))
+    # A block compares all pairs at once, so many short texts need room, too.
+    lengths = sets.select("node", F.greatest(F.length("shingles"), F.lit(BLOCK_BYTES // BLOCK_ROWS)).alias("bytes"))
     blocks = members.join(lengths, "node").groupBy("pivot").agg(
         F.count("*").alias("members"),
         F.ceil(F.sum("bytes") / BLOCK_BYTES).cast("int").alias("blocks"),

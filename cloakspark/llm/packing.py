@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -49,7 +50,7 @@ class SpanTokenizer:
 
     For tokenizers that drop white space and split letters from signs before merging, such as word-level BPE: there
     the ids of a text are those of its spans, one after the other. A span ends at white space, and between an
-    ASCII letter and a sign. The strings of special tokens are read as ordinary text.
+    ASCII letter and a sign. Texts that hold the name of a special token, in whatever case, are encoded as a whole.
     """
 
     _loaded: dict[str, SpanTokenizer] = {}
@@ -59,7 +60,7 @@ class SpanTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     @classmethod
@@ -83,6 +84,18 @@ class SpanTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and where each text starts in them (and, last, the end)."""
+        whole = np.zeros(len(texts), bool)
+        for name in self.special:
+            whole |= pc.fill_null(pc.match_substring(texts, name, ignore_case=True), False).to_numpy(zero_copy_only=False)
+        if not whole.any():
+            return self._encode_spans(texts)
+        ids, bounds = self._encode_spans(pc.if_else(pa.array(whole), pa.scalar("", texts.type), texts))
+        parts = np.split(ids, bounds[1:-1])
+        for i in np.flatnonzero(whole):
+            parts[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, np.int32)
+        return np.concatenate(parts), np.concatenate(([0], np.cumsum([len(p) for p in parts])))
+
+    def _encode_spans(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = text_bytes(texts)
         inside = ~_IS_SPACE[data]
         begins = inside.copy()

@@ -51,16 +51,22 @@ def descend(key: Column, node: list | int, level: int = 0) -> Column:
     return shard
 
 
-def assign_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text", planned: int = 8
+) -> DataFrame:
     """One row per document: its id, ``size`` (bytes of the text plus one), ``text_crc32``, ``shard``, ``slot`` and
     ``grown_shard``, the shard it would have with one more shard.
 
-    The id and the number of shards alone decide; a null id counts as an id of its own. Slots number the documents of
+    The first ``planned`` shards are laid out as a tree, any more are added one by one. So to add shards to fewer than
+    eight, name the number that there were at first as ``planned``.
+
+    The id and these two numbers alone decide; a null id counts as an id of its own. Slots number the documents of
     a shard from 0 without gaps: documents are counted in a fixed number of parts per shard, and each part is
     numbered on its own after the parts before it, so no task sees a whole shard. A null text has no bytes. Repeated
     rows get a slot each. Other columns are ignored.
     """
-    tree, grown = shard_tree(shards), shard_tree(shards + 1)
+    planned = min(shards, planned)
+    tree, grown = shard_tree(shards, planned), shard_tree(shards + 1, planned)
     key = F.coalesce(F.col("id").cast("string"), F.lit("null"))
     part = F.pmod(F.xxhash64(key, F.lit("slot")), F.lit(SLOT_BUCKETS)).alias("part")
     shard = descend(key, tree).cast("int").alias("shard")

@@ -72,6 +72,11 @@ def _problems(arguments: Column) -> Column:
     return F.array_sort(F.concat(missing, unknown, wrong))
 
 
+def _node(call_id: Column) -> Column:
+    """A call's name among those of all conversations."""
+    return F.to_json(F.array(F.col("conv_id").cast("string"), call_id.cast("string")))
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     """One row per call: ``conv_id``, ``call_id``, ``level``, ``answered``, ``problems`` and the ``message``.
 
@@ -81,14 +86,20 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     a circle. ``message`` is the call with its arguments and result as canonical JSON; absent parts are left out.
 
     ``problems`` names missing, unknown and mistyped arguments, arguments that are no JSON object, and unknown tools.
-    Calls without an id are ignored. Of several calls with one id, the first in column order counts; of several
-    results, the first in text order. Results without a call are ignored, and so are other columns.
+    A call is known by its conversation and its id; different conversations may use the same ids. Results may have a
+    ``conv_id``, too; those without that column belong to all calls with their id. Calls without an id are ignored. Of
+    several calls with one id in a conversation, the first in column order counts; of several results, the first in text
+    order. Results without a call are ignored, and so are other columns.
     """
     spark = calls.sparkSession
-    columns = ["conv_id", "tool", "arguments", "depends_on"]
-    calls = calls.filter("call_id IS NOT NULL").groupBy("call_id").agg(F.min(F.struct(*columns)).alias("c"))
-    calls = stored(spark, calls.select("call_id", "c.*"), "tool-calls")
-    results = results.filter("call_id IS NOT NULL").groupBy("call_id").agg(
+    columns = ["tool", "arguments", "depends_on"]
+    calls = calls.filter("call_id IS NOT NULL").groupBy("conv_id", "call_id").agg(F.min(F.struct(*columns)).alias("c"))
+    calls = stored(spark, calls.select("conv_id", "call_id", "c.*").withColumn("node", _node(F.col("call_id"))), "tool-calls")
+    needs = F.transform("depends_on", _node)
+    levels = dependency_levels(calls.select(F.col("node").alias("call_id"), needs.alias("depends_on")))
+    own = "node" if "conv_id" in results.columns else "call_id"
+    name = _node(F.col("call_id")) if own == "node" else F.col("call_id")
+    results = results.filter("call_id IS NOT NULL").groupBy(name.alias(own)).agg(
         F.min("content").alias("content"), F.lit(True).alias("answered")
     )
     known = schemas.filter("tool IS NOT NULL AND parameter IS NOT NULL").dropDuplicates(["tool", "parameter"])
@@ -108,8 +119,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         parsed.alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name"), F.col("content").alias("result")
     )
     return (
-        calls.join(results, "call_id", "left")
-        .join(dependency_levels(calls), "call_id", "left")
+        calls.join(results, own, "left")
+        .join(levels.withColumnRenamed("call_id", "node"), "node", "left")
         .join(known, "tool", "left")
         .select(
             "conv_id",

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cloakspark.llm.hashedgrams import calibrate, probability
+from cloakspark.llm.stored import spare_name
 from cloakspark.llm.textarrays import slices, text_bytes
 
 SPREAD = 6  # letters that a sequence of four may span
@@ -248,15 +249,15 @@ def train_toxicity(sample: DataFrame, good_words: int = 6000, hard_words: int =
     return ToxicityModel(weights, offset, calibrate(best[held], labels[held]))
 
 
-def _score(model: ToxicityModel, keep_below: float | None) -> Callable:
+def _score(model: ToxicityModel, keep_below: float | None, text: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "_text", SLICE):
-                score = model.score(part["_text"])
+            for part in slices(batch, text, SLICE):
+                score = model.score(part[text])
                 if keep_below is None:
                     yield pa.RecordBatch.from_arrays([part["id"], pa.array(score)], ["id", "score"])
                 else:
-                    yield part.drop_columns(["_text"]).filter(pa.array(score < keep_below))
+                    yield part.drop_columns([text]).filter(pa.array(score < keep_below))
 
     return run
 
@@ -273,9 +274,10 @@ def score_toxicity(
     With ``keep_below``, the documents that score below it instead, with all their columns. Only the text is read, and
     all of it. A null text and one without words of four letters score as clean. Repeated rows are scored each.
     """
-    text = F.col(text_col).cast("string").alias("_text")
+    name = spare_name(docs, "words") if keep_below is not None else "text"
+    text = F.col(text_col).cast("string").alias(name)
     if keep_below is not None:
-        return docs.select("*", text).mapInArrow(_score(model, keep_below), docs.schema)
+        return docs.select("*", text).mapInArrow(_score(model, keep_below, name), docs.schema)
     texts = docs.select(F.col(id_col).alias("id"), text)
     schema = T.StructType([texts.schema["id"], T.StructField("score", T.DoubleType())])
-    return texts.mapInArrow(_score(model, None), schema).withColumnRenamed("id", id_col)
+    return texts.mapInArrow(_score(model, None, name), schema).withColumnRenamed("id", id_col)

@@ -47,10 +47,16 @@ def digest(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
-def _headers(text: str | None) -> dict[str, str]:
-    """HTTP header fields by name; the status line and malformed lines are left out."""
-    pairs = (line.partition(":") for line in (text or "").splitlines()[1:])
-    return {name.strip(): value.strip() for name, colon, value in pairs if colon}
+def _headers(text: str | None) -> dict[str, str | list[str]]:
+    """HTTP header fields by name, with a list of values where a field is repeated, such as Set-Cookie.
+
+    The status line and malformed lines are left out. Names that differ in case only are one field, named as at first.
+    """
+    fields: dict[str, tuple[str, list[str]]] = {}
+    for name, colon, value in (line.partition(":") for line in (text or "").splitlines()[1:]):
+        if colon:
+            fields.setdefault(name.strip().lower(), (name.strip(), []))[1].append(value.strip())
+    return {name: values[0] if len(values) == 1 else values for name, values in fields.values()}
 
 
 def _record(kind: str, source: dict, content_type: str, content: str, source_digest: str) -> dict:

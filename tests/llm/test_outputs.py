@@ -18,7 +18,7 @@ from cloakspark.llm.warc import derive_records, digest, page_text, write_records
 from cloakspark.session import fresh_folder
 
 TEXTS = [
-    "Plain words, and more.", None, "", "  ", "Don't 'll ''s a-b x…, 12 été <|endoftext|>", "long text " * 3000, "a", "a",
+    "Plain words, and more.", None, "", "  ", "Don't 'll ''s a-b x…, 12 été <|endoftext|>", "<|STARTOFTEXT|>A<|startoftext|> b <| endoftext|>", "long text " * 3000, "a", "a",
 ]
 
 
@@ -33,7 +33,6 @@ def test_packing_round_trip(spark, tokenizer_path):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True
     rows = [(i, TEXTS[i % len(TEXTS)], i % 7, "x") for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, context int, start string").repartition(3)
     limits = Limits(tokens=512, segments=9, loss_tokens=400)
@@ -85,6 +84,17 @@ def test_shards(spark):
     assert assign_shards(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("shards", [1, 3, 5, 7, 9])
+def test_one_more_shard_takes_documents_only_into_itself(spark, shards):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    rows = assign_shards(docs, shards).collect()
+    assert {r["shard"] for r in rows} == set(range(shards))
+    assert all(r["grown_shard"] in (r["shard"], shards) for r in rows)
+    assert 0.7 < sum(r["grown_shard"] == shards for r in rows) * (shards + 1) / 4000 < 1.3
+    larger = {r["doc_id"]: r["shard"] for r in assign_shards(docs, shards + 1, planned=min(shards, 8)).collect()}
+    assert all(larger[r["doc_id"]] == r["grown_shard"] for r in rows)
+
+
 PAGE = (
     "<html><head><title>A &amp; B</title><script>var x = '<p>';</script></head><body><!-- <b>no</b> --><p>One <b>two</b>"
     "&nbsp;three<br>4 &lt; 5</p><a class=x href='/next?a=1&amp;b=2'>Next</a><style>p{}</style></body></html>"
@@ -94,7 +104,7 @@ PAGE = (
 def test_archive_records(spark):
     columns = "record_id string, target_uri string, date string, http_headers string, payload string, payload_digest string, record int"
     rows = [
-        ("<urn:uuid:1>", "http://a.example/", "2024-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nServer: s\r\nbroken", PAGE, "sha1:GIVEN", 1),
+        ("<urn:uuid:1>", "http://a.example/", "2024-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nServer: s\r\nbroken\r\nVia: a\r\nvia: b: c", PAGE, "sha1:GIVEN", 1),
         (None, None, None, None, None, None, 2),
         ("<urn:uuid:3>", "http://b.example/", None, "", "<!-- open " * 2000 + "<" * 5000, None, 3),
     ]
@@ -102,7 +112,7 @@ def test_archive_records(spark):
     found = {(r["refers_to"], r["warc_type"]): r for r in records.collect()}
     assert len(found) == 6
     about = json.loads(found["<urn:uuid:1>", "metadata"]["content"])
-    assert about["title"] == "A & B" and about["links"] == ["/next?a=1&b=2"] and about["headers"] == {"Server": "s"}
+    assert about["title"] == "A & B" and about["links"] == ["/next?a=1&b=2"] and about["headers"] == {"Server": "s", "Via": ["a", "b: c"]}
     text = found["<urn:uuid:1>", "conversion"]
     assert text["content"] == "One two three\n4 < 5\nNext" and text["source_digest"] == "sha1:GIVEN"
     assert found[None, "conversion"]["content"] == ""
@@ -148,3 +158,14 @@ def test_tool_calls(spark):
     plan = linked._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
     assert link_tool_calls(calls.limit(0), results.limit(0), schemas.limit(0)).count() == 0
+
+
+def test_equal_call_ids_in_two_conversations(spark):
+    """Made-up calls: both conversations number their calls from 0."""
+    rows = [(1, "0", "a", "{}", None), (1, "1", "a", "{}", ["0"]), (2, "0", "a", '{"x": 1}', ["1"]), (2, "1", "a", "{}", None), (None, "0", "a", "{}", None)]
+    calls = spark.createDataFrame(rows, "conv_id int, call_id string, tool string, arguments string, depends_on array<string>")
+    results = spark.createDataFrame([(1, "0", "one"), (2, "0", "two"), (3, "1", "lost")], "conv_id int, call_id string, content string")
+    schemas = spark.createDataFrame([("a", "x", "integer", False)], "tool string, parameter string, type string, required boolean")
+    found = {(r["conv_id"], r["call_id"]): r for r in link_tool_calls(calls, results, schemas).collect()}
+    assert {k: r["level"] for k, r in found.items()} == {(1, "0"): 0, (1, "1"): 1, (2, "0"): 1, (2, "1"): 0, (None, "0"): 0}
+    assert {k: json.loads(r["message"]).get("result") for k, r in found.items() if r["answered"]} == {(1, "0"): "one", (2, "0"): "two"}
