@@ -27,7 +27,7 @@ from cloakspark.llm.tries import Trie, build_trie
 
 PHRASES_PER_TRIE = 1 << 18  # some 10 MB
 TRIES_AT_ONCE = 16
-HELD = 1 << 21  # hashes or states that a task gathers before it adds them up
+HELD = 1 << 20  # hashes or states that a task gathers before it adds them up
 KNOWN = 1 << 20
 
 _BYTES = np.arange(256, dtype=np.uint8)
@@ -99,9 +99,12 @@ def _likely_at(text: _Text, size: int, shorter: np.ndarray | None) -> tuple[np.n
 def _add_up(size: int, shorter: np.ndarray | None):
     """How often each phrase hash occurs."""
 
-    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
+    def summed(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         keys, times = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], ["key", "times"])
+        held.clear()
+        for at in range(0, len(keys), 1 << 16):
+            some = slice(at, at + (1 << 16))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[some].view(np.int64)), pa.array(times[some])], ["key", "times"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -109,10 +112,9 @@ def _add_up(size: int, shorter: np.ndarray | None):
             for part in slices(batch, "text"):
                 held.append(_likely_at(_Text(part), size, shorter)[1])
                 if sum(map(len, held)) >= HELD:
-                    yield summed(held)
-                    held = []
+                    yield from summed(held)
         if held:
-            yield summed(held)
+            yield from summed(held)
 
     return run
 
