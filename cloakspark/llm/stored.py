@@ -33,9 +33,9 @@ def spot_of(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)).alias("spot")
 
 
-def filter_bits(ids: int) -> int:
-    """Places for a filter of so many ids: 16 each, up to a bound beyond which more other ids share one."""
-    return min(MOST_BITS, max(FILTER_BITS, 1 << (16 * ids).bit_length()))
+def filter_bits(ids: int, each: int = 16) -> int:
+    """Places for a filter of so many ids: 16 or more each, up to a bound beyond which more other ids share one."""
+    return min(MOST_BITS, max(FILTER_BITS, 1 << (each * ids).bit_length()))
 
 
 def wanted_ids(spots: DataFrame, places: int = FILTER_BITS) -> np.ndarray:
