@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakspark.functions.tokens import murmur3_token
-from cloakspark.operators import audit, coarsen, dedupe, identity, profile, sampling, shape, surrogate, tokenize
+from cloakspark.operators import audit, coarsen, dedupe, identity, leaks, profile, sampling, shape, surrogate, tokenize
 from cloakspark.plans import exports, recipes
 from cloakspark.plans.upsert import compact_latest, read_latest, upsert_latest
 from cloakspark.session import fresh_folder, written
@@ -509,3 +509,24 @@ def stream_order_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     compacted = fresh_folder(spark, "stream-upserts-compacted")
     compact_latest(spark, target, compacted)
     return spark.read.parquet(compacted)
+
+
+# ---------------------------------------------------------------- what exports give away, and what they lack
+
+
+def purchase_reidentification_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How easily each customer of the order export is recognised by someone who knows one of their purchases."""
+    known = _orders(spark, tables_dir).filter("contact_id IS NOT NULL")
+    return leaks.reidentification_risk(recipes.orders_items(known, "murmur3"))
+
+
+def url_identifier_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The URL parameters of the browse export whose values point to single customers."""
+    return leaks.identifying_parameters(_browse(spark, tables_dir))
+
+
+def product_reference_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product ids in orders and browse events that no catalogue snapshot has, with the id probably meant."""
+    ordered = _orders(spark, tables_dir).select(F.explode("line_items.sku").alias("product_id"))
+    browsed = _browse(spark, tables_dir).select(F.col("value").alias("product_id"))
+    return leaks.reference_gaps(ordered, browsed, _products(spark, tables_dir))

@@ -184,7 +184,52 @@ FROM acted a LEFT JOIN per_entry p ON p.path = a.path
 """
 
 # Statements by job name.
+PURCHASE_REIDENTIFICATION_RISK = f"""
+WITH bought AS (
+  SELECT DISTINCT t.token AS contact_token, event_date::DATE AS day, item.sku AS product_id
+  FROM (SELECT contact_id, event_date, unnest(line_items) AS item FROM reconciled_orders WHERE contact_id IS NOT NULL)
+  JOIN {murmur3_bigint_relation("reconciled_orders", "contact_id")} t ON t.x = contact_id
+  WHERE item.sku IS NOT NULL),
+sized AS (SELECT *, count(*) OVER (PARTITION BY day, product_id) AS size FROM bought)
+SELECT contact_token, count(*) AS n_purchases, count(*) FILTER (size = 1) AS n_unique, min(size) AS smallest_group
+FROM sized GROUP BY contact_token
+"""
+
+URL_IDENTIFIER_LEAKS = """
+WITH asked AS (
+  SELECT row_number() OVER () AS row, contact_id, split_part(url, '#', 1) AS bare FROM browse_events),
+pieces AS (
+  SELECT row, contact_id, unnest(string_split(substr(bare, strpos(bare, '?') + 1), '&')) AS piece
+  FROM asked WHERE strpos(bare, '?') > 0),
+pairs AS (
+  SELECT row, contact_id, split_part(piece, '=', 1) AS parameter,
+    CASE WHEN strpos(piece, '=') > 0 THEN substr(piece, strpos(piece, '=') + 1) ELSE '' END AS value
+  FROM pieces WHERE piece <> ''),
+singles AS (
+  SELECT parameter, value, min(contact_id) AS contact FROM pairs GROUP BY ALL HAVING count(DISTINCT contact_id) = 1)
+SELECT parameter, n_rows, n_values, coalesce(n_single, 0) AS n_single, coalesce(n_exposed, 0) AS n_exposed
+FROM (SELECT parameter, count(DISTINCT row) AS n_rows, count(DISTINCT value) AS n_values FROM pairs GROUP BY parameter)
+LEFT JOIN (SELECT parameter, count(*) AS n_single, count(DISTINCT contact) AS n_exposed FROM singles GROUP BY parameter)
+  USING (parameter)
+"""
+
+PRODUCT_REFERENCE_GAPS = """
+WITH used AS (
+  SELECT item.sku AS product_id, 1 AS o, 0 AS b FROM (SELECT unnest(line_items) AS item FROM reconciled_orders)
+  UNION ALL SELECT value, 0, 1 FROM browse_events),
+known AS (
+  SELECT product_id, translate(trim(product_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+  FROM product_snapshots WHERE product_id IS NOT NULL)
+SELECT product_id, sum(o)::BIGINT AS order_rows, sum(b)::BIGINT AS browse_rows,
+  (SELECT min(k.product_id) FROM known k WHERE k.key =
+    translate(trim(u.product_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS catalogue_id
+FROM used u WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM known) GROUP BY product_id
+"""
+
 STATEMENTS = {
+    "purchase_reidentification_risk": PURCHASE_REIDENTIFICATION_RISK,
+    "url_identifier_leaks": URL_IDENTIFIER_LEAKS,
+    "product_reference_gaps": PRODUCT_REFERENCE_GAPS,
     "dedupe_browse_retries": DEDUPE_BROWSE_RETRIES,
     "dedupe_order_replays": DEDUPE_ORDER_REPLAYS,
     "latest_order_versions": LATEST_ORDER_VERSIONS,
