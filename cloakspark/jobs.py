@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cloakspark.functions.tokens import murmur3_token
 from cloakspark.operators import audit, coarsen, dedupe, identity, leaks, profile, sampling, shape, surrogate, tokenize
-from cloakspark.plans import exports, recipes
+from cloakspark.plans import daily, exports, recipes
 from cloakspark.plans.upsert import compact_latest, read_latest, upsert_latest
 from cloakspark.session import fresh_folder, written
 from cloakspark.sources import listing as listing_ops
@@ -235,6 +235,14 @@ def export_directory_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.export_directory_resume(spark, listing, datasets, out, root, markers, cluster=True)
 
 
+def export_directory_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trimmed Murmur3 export, one run a day from the first to the last arrival: when each entry was exported."""
+    return daily.export_arrivals(
+        spark, _listing(spark, tables_dir), _datasets(spark, tables_dir), fresh_folder(spark, "dir-daily"),
+        fresh_folder(spark, "dir-daily-ledger"), incoming_root(spark), incoming_markers(spark), cluster=True,
+    )
+
+
 def export_products_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogue rows trimmed to the allowed columns, written as headerless CSV per input file."""
     products = _products(spark, tables_dir)

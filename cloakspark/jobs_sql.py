@@ -183,7 +183,30 @@ SELECT a.path, a.kind,
 FROM acted a LEFT JOIN per_entry p ON p.path = a.path
 """
 
-# Statements by job name.
+# The run of a day takes what waits unless an unroutable file arrived that day.
+EXPORT_DIRECTORY_DAILY = f"""
+WITH routed AS ({EXPORT_DIRECTORY_TRIMMED}),
+entries AS (
+  SELECT r.* REPLACE (CASE WHEN r.kind IS NOT NULL THEN 'exported' ELSE r.action END AS action),
+    (l.modified AT TIME ZONE 'UTC')::DATE AS day
+  FROM routed r JOIN file_listing l USING (path)),
+clear AS (
+  SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM entries
+  EXCEPT SELECT day FROM entries WHERE action = 'error'),
+timed AS (
+  SELECT *, CASE WHEN action = 'exported' THEN (SELECT min(c.day) FROM clear c WHERE c.day >= e.day) ELSE day END AS run_day
+  FROM entries e),
+sizes AS (
+  SELECT source_file, count(*) AS n FROM product_snapshots GROUP BY 1
+  UNION ALL SELECT source_file, count(*) FROM browse_events GROUP BY 1
+  UNION ALL SELECT source_file, sum(coalesce(len(line_items), 0)) FROM reconciled_orders GROUP BY 1)
+SELECT path, kind, CASE WHEN run_day IS NULL THEN 'blocked' ELSE action END AS action, run_day,
+  CASE WHEN action = 'exported' AND run_day IS NOT NULL THEN output_name END AS output_name,
+  CASE WHEN action = 'exported' AND run_day IS NOT NULL THEN coalesce(
+    (SELECT sum(n) FROM sizes WHERE source_file = path OR starts_with(source_file, path || '/')), 0) END::BIGINT AS rows_written
+FROM timed
+"""
+
 PURCHASE_REIDENTIFICATION_RISK = f"""
 WITH bought AS (
   SELECT DISTINCT t.token AS contact_token, event_date::DATE AS day, item.sku AS product_id
@@ -226,7 +249,9 @@ SELECT product_id, sum(o)::BIGINT AS order_rows, sum(b)::BIGINT AS browse_rows,
 FROM used u WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM known) GROUP BY product_id
 """
 
+# Statements by job name.
 STATEMENTS = {
+    "export_directory_daily": EXPORT_DIRECTORY_DAILY,
     "purchase_reidentification_risk": PURCHASE_REIDENTIFICATION_RISK,
     "url_identifier_leaks": URL_IDENTIFIER_LEAKS,
     "product_reference_gaps": PRODUCT_REFERENCE_GAPS,

@@ -23,11 +23,13 @@ import secrets
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cloakspark.operators.shape import column
 from cloakspark.session import written
 
 DEFAULT_BUCKETS = 4096
 # NULL keys never match; they are spread over this many values so they do not all land in one task.
 NULL_SPREAD = 4096
+SPREAD_COLUMNS = 8
 
 
 def new_seed() -> str:
@@ -97,7 +99,8 @@ def surrogate_lookup(df: DataFrame, col: str, mapping: DataFrame, out_col: str |
     """
     key = F.col(col).cast("string")
     m = mapping.select(F.col("key").alias("_map_key"), F.col("token").alias("_map_token"))
-    spot = F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(NULL_SPREAD)).cast("string")
+    plain = [column(c) for c, kind in df.dtypes if "<" not in kind and kind != "variant"]
+    spot = F.pmod(F.hash(*plain[:SPREAD_COLUMNS], key), F.lit(NULL_SPREAD)).cast("string")
     spread = F.when(key.isNull(), F.concat(F.lit("\u0000"), spot)).otherwise(key)
     joined = df.withColumn("_join_key", spread).join(m, F.col("_join_key") == F.col("_map_key"), "left")
     token: Column = (
