@@ -11,6 +11,7 @@ old dataset out and the new one in, the next run puts the old one back first. Ru
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,9 +77,10 @@ def erase_published(
     affected = report.filter("rows_erased > 0").select("source_file")
     left = marked.filter("NOT _erased").drop("_erased").join(affected, "source_file", "left_semi")
     shaped = export.recipe(left.withColumn(OUTPUT_NAME, output_name("source_file")).drop("source_file"), [OUTPUT_NAME])
-    replaced = f"{REPLACED}{1 + len([n for n in folder.names() if n.startswith(REPLACED)]):06d}"
+    earlier = [int(n.removeprefix(REPLACED)) for n in folder.names() if n.startswith(REPLACED)]
+    replaced = f"{REPLACED}{max(earlier, default=0) + 1:06d}"
     folder.publish_empty(replaced)
-    staging = f"_staging{replaced}"
+    staging = f"_staging-{uuid.uuid4().hex[:12]}"
     write_per_source(shaped, f"{published_dir.rstrip('/')}/{staging}", KIND_FORMAT[kind], header=export.header, cluster=True)
 
     new, old = _datasets(folder, staging), _datasets(folder)

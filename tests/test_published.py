@@ -116,6 +116,7 @@ def test_erasure_takes_contacts_and_their_anonymous_visits(spark):
     rows, out, export = _published(spark)
     requests = spark.createDataFrame([(1,), (1,), (None,), (99,)], "contact_id bigint")
     untouched = {n: os.stat(f"{out}/{n}").st_ino for n in os.listdir(out) if "_c_browse" in n}
+    os.mkdir(f"{out}/_replaced-000007")  # left by an earlier erasure whose predecessors are deleted
     for _ in range(2):
         subjects = erasure.erased_subjects(requests, rows)
         report = erasure.erase_published(spark, rows, subjects, out, "browse", export)
@@ -123,6 +124,7 @@ def test_erasure_takes_contacts_and_their_anonymous_visits(spark):
         assert found == {"a": (3, 2, 1), "b": (3, 1, 2), "c": (2, 0, 2), "d": (2, 2, 0)}
         assert _urls(spark, out) == ["u1", "u4", "u5", "u6", "u7"]
     assert untouched == {n: os.stat(f"{out}/{n}").st_ino for n in os.listdir(out) if "_c_browse" in n}
+    assert sorted(n for n in os.listdir(out) if n.startswith("_replaced"))[1:] == ["_replaced-000008", "_replaced-000009"]
 
 
 def test_an_erasure_stopped_between_two_moves_loses_no_dataset(spark, monkeypatch):
