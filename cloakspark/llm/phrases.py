@@ -27,7 +27,8 @@ from cloakspark.llm.tries import Trie, build_trie
 
 PHRASES_PER_TRIE = 1 << 18  # some 10 MB
 TRIES_AT_ONCE = 16
-HELD = 1 << 20  # hashes or states that a task gathers before it adds them up
+HELD = 1 << 19  # hashes or states that a task gathers before it adds them up
+SLICE_BYTES = 1 << 19  # text looked at together; a slice takes some 50 times as much memory
 KNOWN = 1 << 20
 
 _BYTES = np.arange(256, dtype=np.uint8)
@@ -109,7 +110,7 @@ def _add_up(size: int, shorter: np.ndarray | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 held.append(_likely_at(_Text(part), size, shorter)[1])
                 if sum(map(len, held)) >= HELD:
                     yield from summed(held)
@@ -126,7 +127,7 @@ def _spell(likely: list[np.ndarray]):
         known = np.zeros(KNOWN, np.uint64)  # the last phrase written for each place
         known[0] = 1
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 text = _Text(part)
                 for size, wanted in enumerate(likely, 1):
                     at, keys = _likely_at(text, size, likely[size - 2] if size > 1 else None)
@@ -199,7 +200,7 @@ def _count(sent, longest: int):
                     states.clear()
 
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 text = _Text(part)
                 words, groups = places(text.words.hashes), places(text.groups)
                 for trie, number, states_ended in zip(tries, numbers, ended):
@@ -215,7 +216,7 @@ def _count(sent, longest: int):
                         states_ended.append(states)
                         more = text.joined[at + k]
                         at, states = at[more], states[more]
-                add_up(HELD // 4)
+                add_up(HELD // 2)
         add_up(0)
         for name, total in zip(names, reached):
             state = np.flatnonzero(total)
@@ -227,7 +228,7 @@ def _count(sent, longest: int):
 
 def _word_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             columns = [part["group"], pa.array(_Text(part).words.counts)]
             totals = pa.Table.from_arrays(columns, ["group", "n"]).group_by("group").aggregate([("n", "sum")])
             yield from totals.select(["group", "n_sum"]).rename_columns(["group", "n"]).to_batches()
