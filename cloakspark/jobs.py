@@ -17,7 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakspark.functions.tokens import murmur3_token
-from cloakspark.operators import audit, coarsen, dedupe, identity, leaks, profile, sampling, shape, surrogate, tokenize
+from cloakspark.operators import (
+    anonymity,
+    audit,
+    catalogue,
+    coarsen,
+    dedupe,
+    identity,
+    leaks,
+    profile,
+    sampling,
+    shape,
+    surrogate,
+    tokenize,
+)
 from cloakspark.plans import daily, exports, recipes
 from cloakspark.plans.upsert import compact_latest, read_latest, upsert_latest
 from cloakspark.session import fresh_folder, written
@@ -538,3 +551,24 @@ def product_reference_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     ordered = _orders(spark, tables_dir).select(F.explode("line_items.sku").alias("product_id"))
     browsed = _browse(spark, tables_dir).select(F.col("value").alias("product_id"))
     return leaks.reference_gaps(ordered, browsed, _products(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- exports that give less away, and say more
+
+
+def export_orders_k_anonymous(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases of known customers, each dated only as exactly as five customers share; written as Parquet."""
+    known = _orders(spark, tables_dir).filter("contact_id IS NOT NULL")
+    return written(anonymity.coarsened_purchases(recipes.orders_items(known, "murmur3")), "orders-k-anonymous")
+
+
+def export_browse_safe_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Murmur3 browse export without URL parameters that fewer than five contacts share; Avro per input file."""
+    events = _browse(spark, tables_dir).select("customer_id", "contact_id", "value", "event_date", "url", "source_file")
+    safe = written(anonymity.without_telling_parameters(events), "browse-safe-urls-rows")
+    return _export(spark, safe, lambda df, c: recipes.browse_trimmed(df, "murmur3", c), "browse-safe-urls", "avro")
+
+
+def purchases_with_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of the Murmur3 order export, each with the product title in force when it was bought."""
+    return catalogue.with_titles(recipes.orders_items(_orders(spark, tables_dir), "murmur3"), _products(spark, tables_dir))

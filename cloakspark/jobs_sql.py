@@ -249,8 +249,43 @@ SELECT product_id, sum(o)::BIGINT AS order_rows, sum(b)::BIGINT AS browse_rows,
 FROM used u WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM known) GROUP BY product_id
 """
 
+PURCHASES_WITH_TITLES = f"""
+WITH items AS ({EXPORT_ORDERS_MURMUR3}),
+titles AS (
+  SELECT product_id, try_cast(snapshot_date AS DATE) AS titled, min(title) AS title FROM product_snapshots
+  WHERE title IS NOT NULL AND regexp_full_match(snapshot_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') GROUP BY ALL),
+nearest AS (
+  SELECT product_id, day, arg_min({{'title': title, 'titled': titled}}, (titled > day)::INT * 10000000 + abs(titled - day)) AS t
+  FROM (SELECT DISTINCT product_id, event_date::DATE AS day FROM items) JOIN titles USING (product_id)
+  WHERE titled IS NOT NULL GROUP BY ALL)
+SELECT contact_id, event_date, i.product_id, t.title AS title, t.titled AS snapshot_date
+FROM items i LEFT JOIN nearest n ON n.product_id = i.product_id AND n.day = event_date::DATE
+"""
+
+EXPORT_ORDERS_K_ANONYMOUS = f"""
+WITH bought AS (
+  SELECT DISTINCT t.token AS contact_token, event_date::DATE AS day, item.sku AS product_id
+  FROM (SELECT contact_id, event_date, unnest(line_items) AS item FROM reconciled_orders WHERE contact_id IS NOT NULL)
+  JOIN {murmur3_bigint_relation("reconciled_orders", "contact_id")} t ON t.x = contact_id
+  WHERE item.sku IS NOT NULL),
+d AS (SELECT *, count(DISTINCT contact_token) OVER (PARTITION BY product_id, day) AS n FROM bought),
+w AS (
+  SELECT contact_token, product_id, day, date_trunc('week', day)::DATE AS start,
+    count(DISTINCT contact_token) OVER (PARTITION BY product_id, date_trunc('week', day)) AS n FROM d WHERE n < 5),
+m AS (
+  SELECT contact_token, product_id, day, date_trunc('month', day)::DATE AS start,
+    count(DISTINCT contact_token) OVER (PARTITION BY product_id, date_trunc('month', day)) AS n FROM w WHERE n < 5),
+a AS (SELECT contact_token, product_id, count(DISTINCT contact_token) OVER (PARTITION BY product_id) AS n FROM m WHERE n < 5)
+SELECT contact_token, product_id, 'day' AS period, day AS period_start FROM d WHERE n >= 5
+UNION ALL SELECT contact_token, product_id, 'week', start FROM w WHERE n >= 5
+UNION ALL SELECT contact_token, product_id, 'month', start FROM m WHERE n >= 5
+UNION ALL SELECT contact_token, product_id, 'all', NULL FROM a WHERE n >= 5
+"""
+
 # Statements by job name.
 STATEMENTS = {
+    "purchases_with_titles": PURCHASES_WITH_TITLES,
+    "export_orders_k_anonymous": EXPORT_ORDERS_K_ANONYMOUS,
     "export_directory_daily": EXPORT_DIRECTORY_DAILY,
     "purchase_reidentification_risk": PURCHASE_REIDENTIFICATION_RISK,
     "url_identifier_leaks": URL_IDENTIFIER_LEAKS,

@@ -38,13 +38,17 @@ def reidentification_risk(purchases: DataFrame) -> DataFrame:
     )
 
 
-def url_parameters(url: Column) -> Column:
-    """The parameters of a URL, in order, as ``(name, value)``; text is taken as it stands, nothing is decoded."""
+def url_pieces(url: Column) -> Column:
+    """What stands between the ``&`` of a URL's query, in order; text is taken as it stands, nothing is decoded."""
     bare = F.substring_index(url, "#", 1)
     asked = F.regexp_extract(bare, r"(?s)^[^?]*\?(.*)$", 1)
-    pieces = F.filter(F.split(asked, "&", -1), lambda p: p != "")
+    return F.filter(F.split(asked, "&", -1), lambda p: p != "")
+
+
+def url_parameters(url: Column) -> Column:
+    """The parameters of a URL, in order, as ``(name, value)``."""
     return F.transform(
-        pieces,
+        url_pieces(url),
         lambda p: F.struct(
             F.substring_index(p, "=", 1).alias("name"), F.regexp_extract(p, r"(?s)^[^=]*=(.*)$", 1).alias("value")
         ),
