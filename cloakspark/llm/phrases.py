@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cloakspark.llm.stored import filter_bits, stored, wanted_ids
+from cloakspark.llm.stored import filter_bits, small_batches, stored, wanted_ids
 from cloakspark.llm.textarrays import mix, slices, split_words, text_bytes, translated, windows
 from cloakspark.llm.tries import Trie, build_trie
 
@@ -300,8 +300,10 @@ def collocations(
     """
     group = F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("group")
     texts = docs.select(group, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    counts = count_phrases(texts, longest, least)
-    totals = texts.mapInArrow(_word_totals, "group string, n long").groupBy("group").agg(F.sum("n").alias("n"))
+    with small_batches(docs.sparkSession):
+        counts = count_phrases(texts, longest, least)
+        totals = texts.mapInArrow(_word_totals, "group string, n long").groupBy("group").agg(F.sum("n").alias("n"))
+        totals = stored(docs.sparkSession, totals, "word-totals")
 
     phrases = counts.filter("size > 1")
     words = F.split("phrase", " ")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +23,21 @@ def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: int = 4 << 20) -> Iterator[None]:
+    """Meanwhile, jobs hand rows to Python workers in batches of about ``size`` bytes.
+
+    By default a batch has up to 64 MB, which both sides of the connection hold, for every task of an executor.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def spare_name(df: DataFrame, name: str) -> str:
     """A name for a helper column that no column of a table has; Spark doesn't tell upper from lower case in names."""
     taken = {c.lower() for c in df.columns}
