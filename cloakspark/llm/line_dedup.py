@@ -3,14 +3,17 @@
 A word changed is one replaced, inserted or deleted. Near-copies differ in one word, or in one for every 20 words of
 the shorter line. In lines of a few words one word is much of what they say, so those repeat only word for word.
 
-Near-copies are found by deletion neighbourhoods: a line's variants are its word sequences with one word left out. Lines
-that differ in one word share the variant that leaves it out, so an equi-join on hashed variants finds them, however many
-lines there are. Longer lines may differ in more words. They are cut into pieces, at words that have the smallest hash
-around, so that an inserted word moves no other cut. The pieces outnumber the changes, so that near-copies have pieces
-in common that differ in one word at most, and the variants of the pieces are joined.
+Near-copies of short lines are found by deletion neighbourhoods: a line's variants are its word sequences with one word
+left out. Lines that differ in one word share the variant that leaves it out, so an equi-join on hashed variants finds
+them. All lines at a variant are near-copies of its earliest one, so each is compared with that one only.
 
-Every line is compared with the earliest one at each of its variants, word by word and as a whole. So a group of a million
-near-copies takes some millions of comparisons, and so does a passage that a million different lines have in common.
+Longer lines may differ in more words. A changed word takes three of a line's runs of three words with it at most. So of
+the rarest runs of a line, one more than its changes can take, near-copies have one in common. Lines are compared with the
+earliest one at each of those runs first, which settles even large groups of near-copies. Lines that are no near-copy of
+that are compared with all others there, first by a bitmap of their words.
+
+Which runs are rare is told by counts of hashed runs. They needn't be exact, as any order that is the same for all lines
+finds all near-copies; the rarest runs are taken because few other lines have them.
 
 Variants are numerous, so they are made only for lines that can have a near-copy at all. With one word changed, the first
 or the last half of a short line is still equal. In a long one, however the changes are spread, many words in a row stay
@@ -34,14 +37,16 @@ from cloakspark.llm.textarrays import SPACES, mix, slices, split_words
 LEAST_WORDS = 8  # shorter lines have no near-copies, only exact ones
 LEAST_BYTES = 40  # a line with as many bytes in its words doesn't repeat by chance, however few words they are
 WORDS_PER_CHANGE = 20
-LONG_WORDS = 2 * WORDS_PER_CHANGE  # from here on, near-copies may differ in more words, and lines are cut into pieces
-AROUND = 6  # a cut's hash is the smallest among so many words on each side; so no piece has fewer words
-LONGEST_PIECE = 40
-FEW_PIECES = 3 * WORDS_PER_CHANGE  # lines of up to so many words have few pieces
-RUN = 8  # words in a row that near-copies of long lines have in common
+LONG_WORDS = 2 * WORDS_PER_CHANGE  # from here on, near-copies may differ in more words
+COMMON_RUN = 8  # words in a row that near-copies of long lines have in common
 SHARED_RUNS = 5  # one run in so many, rounded down, must be found elsewhere
 RUNS_AROUND = 4  # of a line's runs, those count that have the smallest hash among so many on each side
-FEW = 16  # so many lines at a variant are all compared with each other
+RUN = 3  # words in a row at which long lines meet
+COUNTS = 1 << 18  # counts of hashed runs
+BLOCK = 4096  # so many lines at a run are compared with others in one piece
+BITMAP = 4  # words of 64 bits
+_BITS = [f"bits{i}" for i in range(BITMAP)]
+PART_BYTES = 1 << 19  # lines are worked on in parts of so many bytes
 KNOWN = 1 << 18
 
 _UP = np.uint64(0xD1342543DE82EF95)
@@ -126,45 +131,16 @@ class _Lines:
     def _passage(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return mix(self.run(a, b) + (b - a).astype(np.uint64))
 
-    def pieces(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pieces of all lines that may have near-copies: the line, first word and number of words of each.
-
-        A line of just ``LONG_WORDS`` is a piece as a whole, too, since a line with a word less is one.
-        """
-        hashes = self.words.hashes
-        long = np.flatnonzero(self.count >= LONG_WORDS)
-        size = self.count[long]
-        line = np.repeat(long, size)
-        ahead = np.arange(len(line)) - np.repeat(np.cumsum(size) - size, size)
-        at = self.first[line] + ahead
-        behind = self.count[line] - ahead
-        least = (ahead >= AROUND) & (behind >= AROUND)
-        at, line = at[least], line[least]
-        least = np.ones(len(at), bool)
-        for k in range(1, AROUND + 1):
-            least &= hashes[at] < hashes[at - k]
-            # The last word of a line may be compared with the next line's first one only if it is no cut anyway.
-            least &= hashes[at] <= hashes[np.minimum(at + k, self.first[line] + self.count[line] - 1)]
-        cuts = np.sort(np.concatenate((self.first[long], at[least])))
-        line = np.searchsorted(self.first, cuts, "right") - 1
-        count = np.minimum(np.append(cuts[1:], len(hashes)), self.first[line] + self.count[line]) - cuts
-        # Where a line repeats few words over and over, no hash is the smallest; such stretches are cut evenly.
-        parts = -(-count // LONGEST_PIECE)
-        part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        line, cuts, count, parts = (np.repeat(x, parts) for x in (line, cuts, count, parts))
-        begin, end = count * part // parts, count * (part + 1) // parts
-        short = np.flatnonzero((self.count >= LEAST_WORDS) & (self.count <= LONG_WORDS))
-        line = np.concatenate((line, short))
-        order = np.argsort(line, kind="stable")
-        first, count = np.append(cuts + begin, self.first[short]), np.append(end - begin, self.count[short])
-        return line[order], first[order], count[order]
+    def short(self) -> np.ndarray:
+        """The lines that have near-copies with one word changed; one of just ``LONG_WORDS`` is short and long."""
+        return np.flatnonzero((self.count >= LEAST_WORDS) & (self.count <= LONG_WORDS))
 
-    def runs(self) -> tuple[np.ndarray, np.ndarray]:
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
         """What a near-copy of a line has in common with it: the line, and the hash of the words.
 
         Of short lines, these are the first and last words, for both halves that a changed word may leave equal.
         """
-        short = np.flatnonzero((self.count >= LEAST_WORDS) & (self.count <= LONG_WORDS))
+        short = self.short()
         first, count = self.first[short], self.count[short]
         end = first + count
         keys = []
@@ -172,10 +148,10 @@ class _Lines:
             size = half.astype(np.uint64)
             keys += [mix(self.run(first, first + half) ^ size), ~mix(self.run(end - half, end) ^ size)]
         long = np.flatnonzero(self.count >= LONG_WORDS)
-        size = self.count[long] - RUN + 1
+        size = self.count[long] - COMMON_RUN + 1
         line = np.repeat(long, size)
         at = self.first[line] + np.arange(len(line)) - np.repeat(np.cumsum(size) - size, size)
-        runs = mix(self.run(at, at + RUN))
+        runs = mix(self.run(at, at + COMMON_RUN))
         least = np.ones(len(runs), bool)
         for k in range(1, RUNS_AROUND + 1):
             same = line[k:] == line[:-k]
@@ -183,8 +159,40 @@ class _Lines:
             least[:-k] &= ~same | (runs[:-k] <= runs[k:])
         return np.concatenate((np.tile(short, 4), line[least])), np.concatenate((*keys, runs[least]))
 
+    def runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """All runs of long lines: line and hash."""
+        long = np.flatnonzero(self.count >= LONG_WORDS)
+        size = self.count[long] - RUN + 1
+        line = np.repeat(long, size)
+        at = self.first[line] + np.arange(len(line)) - np.repeat(np.cumsum(size) - size, size)
+        return line, mix(self.run(at, at + RUN))
+
+    def rarest(self, often: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rarest different runs of long lines, one more than changed words can take: line and hash."""
+        line, runs = self.runs()
+        order = np.lexsort((runs, often[runs & np.uint64(COUNTS - 1)], line))
+        line, runs = line[order], runs[order]
+        new = np.ones(len(runs), bool)
+        new[1:] = (runs[1:] != runs[:-1]) | (line[1:] != line[:-1])
+        line, runs = line[new], runs[new]
+        place = np.arange(len(line)) - np.searchsorted(line, line)
+        kept = place <= RUN * (self.count[line] // WORDS_PER_CHANGE)
+        return line[kept], runs[kept]
+
+    def bitmaps(self, lines: np.ndarray) -> np.ndarray:
+        """A bitmap of each line's words: one bit for each hash, set if an odd number of words have it.
+
+        A changed word changes two bits at most.
+        """
+        size = self.count[lines]
+        row = np.repeat(np.arange(len(lines)), size)
+        word = self.words.hashes[self.first[lines][row] + np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)]
+        bits = np.zeros((len(lines), BITMAP), np.uint64)
+        np.bitwise_xor.at(bits, (row, (word >> np.uint64(6)) % np.uint64(BITMAP)), np.uint64(1) << (word & np.uint64(63)))
+        return bits
+
     def variants(self, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The hashes of pieces without each of their words; then the same with the place of the missing word."""
+        """The hashes of lines without each of their words; then the same with the place of the missing word."""
         piece = np.repeat(np.arange(len(first)), count)
         a, n = first[piece], count[piece]
         gap = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
@@ -206,7 +214,7 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", PART_BYTES):
             lines = _Lines(part["text"])
             columns = [part["id"].take(pa.array(lines.text)), pa.array(lines.number), _signed(lines.whole())]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(lines.telling())], ["id", "line", "hash", "telling"])
@@ -227,22 +235,41 @@ class _Recent:
         return np.sort(at[fresh])
 
 
+def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many runs of long lines have each hash, cut to the number of counts."""
+    counts = np.zeros(COUNTS, np.int64)
+    for batch in batches:
+        for part in slices(batch, "words", PART_BYTES):
+            _, runs = _Lines(part["words"].cast(pa.string()), LONG_WORDS).runs()
+            counts += np.bincount((runs & np.uint64(COUNTS - 1)).astype(np.int64), minlength=COUNTS)
+    at = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["at", "n"])
+
+
+def _how_often(lines: DataFrame) -> np.ndarray:
+    """The order of hashed runs by their number, in steps of about a tenth."""
+    rows = lines.select("words").mapInArrow(_count_runs, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(COUNTS, np.uint8)
+    often[rows["at"].to_numpy()] = np.minimum(255, 8 * np.log2(rows["n"].to_numpy().astype(float)))
+    return often
+
+
 def _list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     recent = _Recent()
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", PART_BYTES):
             lines = _Lines(part["text"], LEAST_WORDS)
             hashes = lines.whole()
             new = np.zeros(len(hashes), bool)
             new[recent.new(hashes)] = True
-            line, runs = lines.runs()
+            line, runs = lines.common()
             kept = new[line]
             yield pa.RecordBatch.from_arrays([_signed(runs[kept]), _signed(hashes[line[kept]])], ["run", "hash"])
 
 
 def _list_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", PART_BYTES):
             lines = _Lines(part["text"])
             line, at, hashes = lines.passages()
             numbers = [pa.array(lines.number[i]) for i in (line, at)]
@@ -262,9 +289,9 @@ def _list_open(shared: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         recent = _Recent()
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PART_BYTES):
                 lines = _Lines(part["text"], LEAST_WORDS)
-                line, runs = lines.runs()
+                line, runs = lines.common()
                 total = np.bincount(line, minlength=len(lines.first))
                 found = np.bincount(line[_taken(runs, shared)], minlength=len(lines.first))
                 line = np.flatnonzero(found >= np.maximum(1, np.where(lines.count > LONG_WORDS, total // SHARED_RUNS, 1)))
@@ -276,25 +303,23 @@ def _list_open(shared: np.ndarray):
     return run
 
 
-def _list_keys(shared: np.ndarray | None = None):
-    """The keys at which near-copies meet: those of all pieces, and of their variants.
+def _list_keys(often: np.ndarray, shared: np.ndarray | None = None):
+    """The keys at which near-copies meet: short lines and their variants, and the rarest runs of long ones.
 
-    Equal pieces share their own key, pieces with one word replaced that of the variant without it, its place included. Of a
-    line of few pieces and one with a word more, the shorter one is a variant of the longer: there a word is ``missing``. In
-    lines of many pieces, a word more leaves others as they are.
+    Lines with one word replaced share the variant without it, its place included. Of a line and one with a word more, the
+    shorter one is a variant of the longer: there a word is ``missing``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "words"):
+            for part in slices(batch, "words", PART_BYTES):
                 lines = _Lines(part["words"].cast(pa.string()))
-                line, first, count = lines.pieces()
-                piece, without, placed = lines.variants(first, count)
-                whole = mix(lines.run(first, first + count) + count.astype(np.uint64))
-                short = lines.count[line[piece]] <= FEW_PIECES
-                keys = np.concatenate((whole, placed, without[short]))
-                line = np.concatenate((line, line[piece], line[piece[short]]))
-                missing = np.arange(len(keys)) >= len(whole) + len(placed)
+                short = lines.short()
+                piece, without, placed = lines.variants(lines.first[short], lines.count[short])
+                long, runs = lines.rarest(often)
+                keys = np.concatenate((lines.whole()[short], runs, placed, without))
+                line = np.concatenate((short, long, short[piece], short[piece]))
+                missing = np.arange(len(keys)) >= len(keys) - len(without)
                 if shared is not None:
                     kept = _taken(keys, shared)
                     keys, line, missing = keys[kept], line[kept], missing[kept]
@@ -308,6 +333,23 @@ def _list_keys(shared: np.ndarray | None = None):
     return run
 
 
+def _list_long(often: np.ndarray):
+    """The long lines at each of their rarest runs, with their number of words and the bitmap of those."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "words", PART_BYTES):
+                lines = _Lines(part["words"].cast(pa.string()), LONG_WORDS)
+                line, runs = lines.rarest(often)
+                bits = lines.bitmaps(np.arange(len(lines.first)))
+                row = pa.array(lines.text[line])
+                columns = [part["hash"].take(row), part["first"].take(row), _signed(runs), pa.array(lines.count[line])]
+                columns += [_signed(np.ascontiguousarray(bits[line, i])) for i in range(BITMAP)]
+                yield pa.RecordBatch.from_arrays(columns, ["hash", "first", "key", "size", *_BITS])
+
+    return run
+
+
 def words_changed(a: bytes, b: bytes) -> int | None:
     """How many words must be replaced, inserted or deleted to turn one line into the other; None if too many."""
     x, y = (line.translate(bytes.maketrans(SPACES, b" " * len(SPACES))).split() for line in (a, b))
@@ -423,14 +465,15 @@ def _open_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
 def _changed_lines(near: DataFrame) -> DataFrame:
     """The near-copies among some lines: ``hash`` and the earliest place found that each repeats, ``near``.
 
-    First every line is compared with the earliest line at each of its keys. Lines that are no near-copy of those are then
-    compared with all earlier lines at those keys that few lines have. So the comparisons grow with the lines, not with
-    the square of a common piece's lines.
+    First every line is compared with the earliest line at each of its keys. That settles all short lines. Long lines that
+    are no near-copy of those are then compared with all earlier lines at their runs.
     """
     spark = near.sparkSession
+    often = _how_often(near)
     key = [T.StructField("key", T.LongType()), T.StructField("missing", T.BooleanType())]
-    shared = _shared(spark, near.select("hash", "words").mapInArrow(_list_keys(), "hash long, key long, missing boolean"), "key")
-    keyed = near.mapInArrow(_list_keys(shared), T.StructType([near.schema["hash"], near.schema["first"], *key]))
+    listed = near.select("hash", "words").mapInArrow(_list_keys(often), "hash long, key long, missing boolean")
+    shared = _shared(spark, listed, "key")
+    keyed = near.mapInArrow(_list_keys(often, shared), T.StructType([near.schema["hash"], near.schema["first"], *key]))
     keyed = stored(spark, keyed, "variants")
     whole, longer = (F.min(F.when(F.col("missing") == m, F.struct("first", "hash"))) for m in (False, True))
     keys = keyed.groupBy("key").agg(whole.alias("whole"), longer.alias("longer"), F.count("*").alias("n"))
@@ -439,11 +482,31 @@ def _changed_lines(near: DataFrame) -> DataFrame:
     pairs = keyed.join(keys, "key").select("hash", "first", met).filter(F.col("e.first") < F.col("first"))
     found = stored(spark, _near_copies(pairs.select("hash", F.col("e.hash").alias("first_hash")), near), "near-lines")
 
-    few = keyed.join(keys.filter(F.col("n").between(3, FEW)).select("key"), "key").select("key", "hash", "first", "missing")
-    few = stored(spark, few, "rare-variants")
-    others = few.toDF("key", "first_hash", "before", "other_missing")
-    left = few.join(found, "hash", "left_anti").join(others, "key").filter("before < first AND NOT (missing AND other_missing)")
-    return found.union(_near_copies(left.select("hash", "first_hash"), near))
+    fields = [*near.select("hash", "first").schema, key[0], *(T.StructField(c, T.LongType()) for c in ("size", *_BITS))]
+    long = near.mapInArrow(_list_long(often), T.StructType(fields))
+    sizes = long.groupBy("key").agg(F.count("*").alias("n")).filter("n > 2")  # of two, one was compared with the other
+    long = stored(spark, long.join(sizes, "key").withColumn("blocks", F.expr(f"1 + n div {BLOCK}")).drop("n"), "long-lines")
+    # The earliest line with about the same words is nearly always a near-copy. The others are needed only if it is none.
+    left = long.join(found, "hash", "left_anti")
+    alike = _alike(left, long).groupBy("hash").agg(F.min(F.struct("before", "first_hash")).alias("e"))
+    more = stored(spark, _near_copies(alike.select("hash", "e.first_hash"), near), "near-long-lines")
+    rest = _alike(left.join(more, "hash", "left_anti"), long).select("hash", "first_hash")
+    return found.union(more).union(_near_copies(rest, near))
+
+
+def _alike(some: DataFrame, lines: DataFrame) -> DataFrame:
+    """The earlier lines that have a run in common with some lines, and nearly the same words.
+
+    The lines at a common run are dealt out in blocks, so that many tasks compare them.
+    """
+    some = some.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).alias("a")
+    block = F.expr("pmod(hash, blocks)").alias("block")
+    others = lines.select("key", block, F.col("hash").alias("first_hash"), F.col("first").alias("before"), "size", *_BITS).alias("b")
+    most = f"(least(a.size, b.size) div {WORDS_PER_CHANGE})"
+    differ = " + ".join(f"bit_count(a.{c} ^ b.{c})" for c in _BITS)
+    near = F.expr(f"b.before < a.first AND abs(a.size - b.size) <= {most} AND {differ} <= 2 * {most}")
+    met = (F.col("a.key") == F.col("b.key")) & (F.col("a.block") == F.col("b.block")) & near
+    return some.join(others, met).select("a.hash", "b.first_hash", "b.before")
 
 
 def _copied_passages(docs: DataFrame) -> DataFrame:

@@ -193,6 +193,22 @@ def test_long_lines_equal_those_of_all_pairs(spark):
     assert all(r["changed"] == _distance(lines[r["doc_id"]], lines[r["first_id"]]) for r in found)
 
 
+def test_near_copies_among_many_lines_with_a_common_passage(spark):
+    """Made-up lines: forty share a passage, and each of the last ones is a near-copy of one that isn't the earliest."""
+    rng = random.Random(6)
+    passage = [f"p{i}" for i in range(45)]
+    lines = [passage + [f"w{rng.randrange(9000)}" for _ in range(15)] for _ in range(40)]
+    copies = []
+    for line in lines[20:]:
+        copy = list(line)
+        for at in (47, 52, 57):  # so every run of words that only these two lines have is short
+            copy[at] = f"x{rng.randrange(9000)}"
+        copies.append(copy)
+    docs = spark.createDataFrame([(n, " ".join(x)) for n, x in enumerate(lines + copies)], "doc_id bigint, text string")
+    found = {r["doc_id"]: (r["first_id"], r["changed"]) for r in repeated_lines(docs).collect()}
+    assert found == {40 + n: (20 + n, 3) for n in range(20)}
+
+
 def test_words_changed():
     assert words_changed(b"a b c", b"a x c") == words_changed(b"a b c", b"a c") == 1 and words_changed(b"a b", b"a  b") == 0
     assert words_changed(b"a b c", b"b c a") is None and words_changed(b"a b c d", b"a b") is None
