@@ -30,6 +30,7 @@ DEFAULT_BUCKETS = 4096
 # NULL keys never match; they are spread over this many values so they do not all land in one task.
 NULL_SPREAD = 4096
 SPREAD_COLUMNS = 8
+FEW_KEYS = 10_000
 
 
 def new_seed() -> str:
@@ -94,11 +95,14 @@ def surrogate_lookup(df: DataFrame, col: str, mapping: DataFrame, out_col: str |
 
     The key is the text form of ``col``. NULL stays NULL. A non-null key missing from the mapping is an error,
     never a silent NULL. Without ``out_col`` the column is replaced in place; otherwise the token is appended
-    as ``out_col``. Spark broadcasts a mapping whose size in bytes allows it; otherwise the join shuffles, adaptive
-    execution splits hot keys, and rows without a key are spread.
+    as ``out_col``. Give a stored mapping, as its keys are counted first. Spark may broadcast one of few keys. For others the
+    join shuffles, adaptive execution splits hot keys, and rows without a key are spread. Tasks then hold their share of
+    the mapping in memory, and needn't sort the rows, which are far wider.
     """
     key = F.col(col).cast("string")
     m = mapping.select(F.col("key").alias("_map_key"), F.col("token").alias("_map_token"))
+    if mapping.limit(FEW_KEYS + 1).count() > FEW_KEYS:
+        m = m.hint("shuffle_hash")
     plain = [column(c) for c, kind in df.dtypes if "<" not in kind and kind != "variant"]
     spot = F.pmod(F.hash(*plain[:SPREAD_COLUMNS], key), F.lit(NULL_SPREAD)).cast("string")
     spread = F.when(key.isNull(), F.concat(F.lit("\u0000"), spot)).otherwise(key)

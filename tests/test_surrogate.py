@@ -134,3 +134,11 @@ def test_extended_mapping_keeps_issued_tokens_and_stays_dense(spark):
     assert sorted(int(t) for t, added in rows.values() if added) == list(range(300, 650))
     again = {r["key"]: r["token"] for r in surrogate.extend_mapping(stored, new, "seed-x").collect()}
     assert again == {k: t for k, (t, _) in rows.items()}
+
+
+def test_lookup_of_many_keys_sorts_no_rows(spark):
+    mapping = spark.range(surrogate.FEW_KEYS + 1).selectExpr("string(id) AS key", "string(id + 1) AS token")
+    found = surrogate.surrogate_lookup(spark.range(50).selectExpr("nullif(id, 7) AS id", "id AS row"), "id", mapping)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert {r["row"]: r["id"] for r in found.collect()} == {i: None if i == 7 else str(i + 1) for i in range(50)}
