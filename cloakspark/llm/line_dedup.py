@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cloakspark.llm.stored import filter_bits, spare_name, stored, wanted_ids
+from cloakspark.llm.stored import filter_bits, small_batches, spare_name, stored, wanted_ids
 from cloakspark.llm.textarrays import SPACES, mix, slices, split_words
 
 LEAST_WORDS = 8  # shorter lines have no near-copies, only exact ones
@@ -407,7 +407,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Null texts and rows without an id have no lines. Of rows with the same id and text, the lines are the same lines
     and repeat nothing by that alone. Other columns are ignored.
     """
-    return _repeats(_texts(docs, id_col, text_col)).select(
+    with small_batches(docs.sparkSession):
+        found = _repeats(_texts(docs, id_col, text_col))
+    return found.select(
         F.col("id").alias(id_col),
         "line",
         F.col("first.id").alias("first_id"),
@@ -552,8 +554,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lines left after that is dropped. One that lost no line is kept as it is.
     """
     texts = _texts(docs, id_col, text_col)
-    repeats = _repeats(texts).select("id", "line", F.col("telling").alias("gone"))
-    passages = _copied_passages(texts).select("id", "line", F.lit(True).alias("gone"))
+    with small_batches(docs.sparkSession):
+        repeats = _repeats(texts).select("id", "line", F.col("telling").alias("gone"))
+        passages = _copied_passages(texts).select("id", "line", F.lit(True).alias("gone"))
     line = F.col("line").cast("int")
     row, gone, known = (spare_name(docs, name) for name in ("row", "gone", "known"))
     marked = repeats.union(passages).groupBy(F.col("id").alias(row)).agg(

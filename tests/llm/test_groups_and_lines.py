@@ -207,6 +207,7 @@ def test_near_copies_among_many_lines_with_a_common_passage(spark):
     docs = spark.createDataFrame([(n, " ".join(x)) for n, x in enumerate(lines + copies)], "doc_id bigint, text string")
     found = {r["doc_id"]: (r["first_id"], r["changed"]) for r in repeated_lines(docs).collect()}
     assert found == {40 + n: (20 + n, 3) for n in range(20)}
+    assert {r["doc_id"] for r in drop_repeated_lines(docs).collect()} == set(range(40))
 
 
 def test_words_changed():
