@@ -142,3 +142,15 @@ def test_lookup_of_many_keys_sorts_no_rows(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
     assert {r["row"]: r["id"] for r in found.collect()} == {i: None if i == 7 else str(i + 1) for i in range(50)}
+
+
+def test_surrogate_export_returns_what_it_wrote(spark, odd_dir):
+    from cloakspark import jobs
+
+    found = jobs.export_browse_surrogate(spark, odd_dir)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.columns == ["customer_id", "contact_id", "product_id", "event_date", "url"]
+    rest = ["product_id", "event_date", "url"]
+    rows = spark.read.parquet(f"{odd_dir}/browse_events.parquet").withColumnRenamed("value", "product_id")
+    assert Counter(map(tuple, found.select(*rest).collect())) == Counter(map(tuple, rows.select(*rest).collect()))
+    assert found.filter("contact_id IS NULL").count() == rows.filter("contact_id IS NULL").count()
