@@ -26,11 +26,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cloakspark.llm.stored import maybe_wanted, spot_of, stored, wanted_ids
+from cloakspark.llm.stored import filter_bits, maybe_wanted, spot_of, stored, wanted_ids
 from cloakspark.llm.textarrays import mix, slices, split_words, windows
 from cloakspark.operators.identity import connected_components
 
@@ -216,12 +217,36 @@ def _every_block(n_blocks: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(n_blocks) - 1))
 
 
+def _list_wanted(wanted: np.ndarray) -> Callable:
+    """One row per key of a document that is taken in the filter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["keys"].flatten()
+            spot = keys.to_numpy() & (len(wanted) * 64 - 1)
+            kept = pa.array(np.flatnonzero(wanted[spot >> 6] >> (spot & 63) & 1))
+            node = batch["node"].take(pc.list_parent_indices(batch["keys"]).take(kept))
+            yield pa.RecordBatch.from_arrays([node, keys.take(kept)], ["node", "key"])
+
+    return run
+
+
+def keys_in_common(nodes: DataFrame, sharing: DataFrame) -> DataFrame:
+    """The keys of ``nodes`` that may be in ``sharing``, one row each.
+
+    Most keys belong to one document only. They are left out before the join, so that it needn't shuffle them.
+    """
+    bits = filter_bits(sharing.count())
+    wanted = wanted_ids(sharing.select(F.col("key").bitwiseAND(F.lit(bits - 1)).alias("spot")), bits)
+    return nodes.select("node", "keys").mapInArrow(_list_wanted(wanted), "node bigint, key bigint")
+
+
 def _links(spark: SparkSession, docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """Enough links ``(u, v)`` between similar nodes to connect every group of them."""
     keys = nodes.select("node", F.explode("keys").alias("key"))
     sharing = keys.groupBy("key").agg(F.count("*").alias("sharing"), F.min("node").alias("a"), F.max("node").alias("b"))
     sharing = stored(spark, sharing.filter("a <> b").select("key", "sharing"), "word-counts")
-    shared = stored(spark, keys.join(sharing, "key").distinct(), "shared-words")
+    shared = stored(spark, keys_in_common(nodes, sharing).join(sharing, "key").distinct(), "shared-words")
     central = shared.groupBy("node").agg(F.sum("sharing").alias("weight"))
     pivots = shared.join(central, "node").groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("pivot"))
     near = shared.join(stored(spark, pivots, "pivots"), "key").filter("node <> pivot").select("pivot", "node").distinct()

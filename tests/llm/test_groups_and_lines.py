@@ -7,7 +7,7 @@ import random
 import pytest
 
 from cloakspark.llm.line_dedup import drop_repeated_lines, repeated_lines, words_changed
-from cloakspark.llm.ngram_join import near_duplicate_groups
+from cloakspark.llm.ngram_join import keys_in_common, near_duplicate_groups
 
 SCHEMA = "doc_id bigint, text string, node string, id int, keys string"
 
@@ -73,6 +73,15 @@ def test_groups_of_repeated_rows_and_null_ids(spark):
     ]
 
 
+def test_keys_of_one_document_are_left_out_before_the_join(spark):
+    rows = [(node, [node * 1000 + i for i in range(-3, 60)] + [-7, 5] * (node % 50 == 0)) for node in range(-500, 500)]
+    nodes = spark.createDataFrame([*rows, (500, [])], "node bigint, keys array<bigint>")
+    sharing = spark.createDataFrame([(-7, 20), (5, 20)], "key bigint, sharing bigint")
+    found = [tuple(r) for r in keys_in_common(nodes, sharing).collect()]
+    wanted = {(node, key) for node, keys in rows for key in keys if key in (-7, 5)}
+    assert wanted <= set(found) and len(found) < 100
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_groups(empty).count() == 0
