@@ -162,6 +162,18 @@ def _read_back(spark, manifest, out, kind, schema=None):
     return rows
 
 
+def test_written_rows_are_read_back_without_a_shuffle(spark):
+    root, out = _scratch(), _scratch() + "/export"
+    _incoming(spark, root)
+    q = qualify(spark, root)
+    manifest = exports.route_trimmed(listing.direct_children(listing.list_directory(spark, root), q))
+    datasets = exports.read_manifest_datasets(spark, manifest)
+    done = exports.export_routed(spark, manifest, datasets, out, q, exports.trimmed_recipes(), skip_errors=True)
+    for kind, schema in WRITTEN.items():
+        plan = _read_back(spark, done, out, kind, schema)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_trimmed_directory_export_end_to_end(spark):
     root, out = _scratch(), _scratch() + "/export"
     _incoming(spark, root)
