@@ -54,6 +54,9 @@ def distinct_identifiers(df: DataFrame, col: str, count_rows: bool = False) -> D
 
 def surrogate_mapping(keys: DataFrame, seed: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Mapping ``(key string, token string)`` over the distinct ``key`` values of ``keys``."""
+    # An inner join with the offsets would have Spark test every row's digest for NULL before the keys are made distinct,
+    # and on one side only, so that the keys would also be read and shuffled twice. Hence the filter and the left join.
+    keys = keys.filter(F.col("key").isNotNull())
     digest = F.sha2(F.concat(F.lit(seed + ":"), F.col("key")), 256)
     hashed = keys.select(
         "key",
@@ -67,7 +70,7 @@ def surrogate_mapping(keys: DataFrame, seed: str, buckets: int = DEFAULT_BUCKETS
     offsets = counts.select(
         "bucket", (F.sum("n").over(Window.orderBy("bucket")) - F.col("n")).alias("offset")
     )
-    return ranked.join(F.broadcast(offsets), "bucket").select(
+    return ranked.join(F.broadcast(offsets), "bucket", "left").select(
         "key", (F.col("offset") + F.col("rank") - 1).cast("string").alias("token")
     )
 
@@ -106,9 +109,11 @@ def surrogate_lookup(df: DataFrame, col: str, mapping: DataFrame, out_col: str |
     plain = [column(c) for c, kind in df.dtypes if "<" not in kind and kind != "variant"]
     spot = F.pmod(F.hash(*plain[:SPREAD_COLUMNS], key), F.lit(NULL_SPREAD)).cast("string")
     spread = F.when(key.isNull(), F.concat(F.lit("\u0000"), spot)).otherwise(key)
-    joined = df.withColumn("_join_key", spread).join(m, F.col("_join_key") == F.col("_map_key"), "left")
+    # With the flag, a column that is replaced needn't be shuffled beside its key.
+    keyed = df.withColumns({"_join_key": spread, "_no_key": key.isNull()})
+    joined = keyed.join(m, F.col("_join_key") == F.col("_map_key"), "left")
     token: Column = (
-        F.when(key.isNull(), F.lit(None).cast("string"))
+        F.when(F.col("_no_key"), F.lit(None).cast("string"))
         .when(F.col("_map_token").isNull(), F.raise_error(F.lit(f"surrogate mapping has no token for a {col} value")))
         .otherwise(F.col("_map_token"))
     )

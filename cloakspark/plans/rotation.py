@@ -35,17 +35,33 @@ class Published(NamedTuple):
 
 def read_published(spark: SparkSession, published: Published) -> DataFrame:
     """All rows of a published export, with the dataset each belongs to in ``output_name``."""
-    return spark.read.format(SPARK_FORMAT[published.fmt]).load(published.folder)
-
-
-def token_tables(spark: SparkSession, exports: Mapping[str, Published], tables_dir: str, seed: str) -> dict[str, DataFrame]:
-    """Per domain the table from old tokens (``key``) to new ones (``token``); a table that is there is used as it is."""
+    # Unless told otherwise, Spark lists each dataset's folder in a task of its own.
+    conf, key = spark.conf, "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = conf.get(key)
+    conf.set(key, str(4 * spark.sparkContext.defaultParallelism))
+    try:
+        return spark.read.format(SPARK_FORMAT[published.fmt]).load(published.folder)
+    finally:
+        conf.set(key, before)
+
+
+def token_tables(
+    spark: SparkSession,
+    exports: Mapping[str, Published],
+    tables_dir: str,
+    seed: str,
+    rows: Mapping[str, DataFrame] | None = None,
+) -> dict[str, DataFrame]:
+    """Per domain the table from old tokens (``key``) to new ones (``token``); a table that is there is used as it is.
+
+    ``rows`` are those of the exports, if they have been read already: each reading lists every dataset's folder."""
     tables = OutputFolder(spark, tables_dir)
     found = {}
     for domain in sorted({d for e in exports.values() for d in e.domains.values()}):
         if domain not in tables.names():
+            rows = rows or {name: read_published(spark, e) for name, e in exports.items()}
             columns = [
-                read_published(spark, e).select(F.col(c).alias("key")) for e in exports.values() for c, d in e.domains.items()
+                rows[name].select(F.col(c).alias("key")) for name, e in exports.items() for c, d in e.domains.items()
                 if d == domain
             ]
             keys = reduce(DataFrame.union, columns).filter("key IS NOT NULL").distinct()
@@ -64,14 +80,15 @@ def rotate_tokens(
     Columns other than tokens stay as they are, and NULL stays NULL. ``seed`` is the new secret; the same seed over the
     same exports gives the same tokens.
     """
-    tables = token_tables(spark, exports, tables_dir, seed)
+    published = {name: read_published(spark, export) for name, export in exports.items()}
+    tables = token_tables(spark, exports, tables_dir, seed, published)
     rotated = {}
     for name, export in exports.items():
         goal = f"{out_dir.rstrip('/')}/{name}"
         folder = OutputFolder(spark, goal)
         prefix = f"{OUTPUT_NAME}="
         done = [(unquote(n.removeprefix(prefix)),) for n in folder.names() if n.startswith(prefix)]
-        rows = read_published(spark, export)
+        rows = published[name]
         if done:
             rows = rows.join(spark.createDataFrame(done, f"{OUTPUT_NAME} string"), OUTPUT_NAME, "left_anti")
         for column, domain in export.domains.items():

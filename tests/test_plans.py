@@ -3,12 +3,14 @@ windows over whole groups, bounded broadcasts and no Python in the hot path."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from cloakspark import jobs
 from cloakspark.operators import dedupe, surrogate
-from cloakspark.plans import recipes
+from cloakspark.plans import exports, recipes
 from cloakspark.session import written
 
 
@@ -34,6 +36,18 @@ def test_browse_export_reads_only_the_needed_columns(spark, tables):
     assert "Python" not in plan
 
 
+def test_surrogate_exports_shuffle_only_the_needed_columns(spark, tables):
+    mapping = spark.createDataFrame([("1", "0")], "key string, token string")
+    exported = exports.surrogate_recipes(mapping, mapping)
+    for kind, name, kept in (
+        ("browse", "browse_events", {"customer_id", "contact_id", "value", "event_date", "url", "source_file"}),
+        ("orders", "reconciled_orders", {"contact_id", "event_date", "line_items", "source_file"}),
+    ):
+        plan = _plan(exported[kind].recipe(jobs.table(spark, tables, name), ["source_file"]))
+        (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+        assert set(re.findall(r"(\w+)#", scanned)) == kept
+
+
 def test_filters_reach_the_scan(spark, tables):
     browse = jobs.table(spark, tables, "browse_events")
     plan = _plan(recipes.browse_trimmed(browse.filter(F.col("site_id") == 1), "murmur3"))

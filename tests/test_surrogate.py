@@ -121,6 +121,14 @@ def test_mapping_plan_ranks_within_buckets(spark, values):
     assert "hashpartitioning(bucket" in plan
 
 
+def test_mapping_shuffles_its_keys_once(spark):
+    keys = surrogate.distinct_identifiers(spark.range(500).selectExpr("id % 90 AS id"), "id")
+    mapping = surrogate.surrogate_mapping(keys, "seed-e")
+    assert sorted(int(r["token"]) for r in mapping.collect()) == list(range(90))
+    final = mapping._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in final and final.count("Range (") == 1
+
+
 def test_extended_mapping_keeps_issued_tokens_and_stays_dense(spark):
     old = spark.createDataFrame([(str(i),) for i in range(0, 300)], "key string")
     new = spark.createDataFrame([(str(i),) for i in range(200, 650)] + [(None,), ("200",)], "key string")
