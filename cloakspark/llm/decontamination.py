@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cloakspark.llm.stored import spare_name
-from cloakspark.llm.textarrays import mix, slices, split_words, windows
+from cloakspark.llm.textarrays import SMALL_SLICE, mix, slices, split_words, windows
 
 RUN = 5
 LEAST_PERCENT = 50  # of an item's runs that a document must hold
@@ -131,7 +131,7 @@ def _search(benchmark: Benchmark) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SMALL_SLICE):
                 rows = list(benchmark.found_in(part["text"]))
                 text, item, runs, of, changed = zip(*rows) if rows else ([],) * 5
                 ids = [part["id"].take(pa.array(text, pa.int64())), benchmark.ids.take(pa.array(item, pa.int64()))]

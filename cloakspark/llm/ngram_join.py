@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cloakspark.llm.stored import filter_bits, maybe_wanted, spot_of, stored, wanted_ids
-from cloakspark.llm.textarrays import mix, slices, split_words, windows
+from cloakspark.llm.textarrays import SMALL_SLICE, mix, slices, split_words, windows
 from cloakspark.operators.identity import connected_components
 
 WORDS = 80  # sketch words joined on, per band
@@ -98,7 +98,7 @@ def _describe(size: int, percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SMALL_SLICE):
                 counts, nodes, keys = [], [], []
                 for shingles in _sets(part["text"], size):
                     node, n = _node(shingles), len(shingles)
@@ -129,7 +129,7 @@ def _packed_sets(size: int, wanted: np.ndarray) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(maybe_wanted(batch, wanted), "text"):
+            for part in slices(maybe_wanted(batch, wanted), "text", SMALL_SLICE):
                 sets = list(_sets(part["text"], size))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([_node(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],

@@ -23,11 +23,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from cloakspark.llm.textarrays import _IS_SPACE, hash_spans, slices, text_bytes
+from cloakspark.llm.textarrays import _IS_SPACE, SMALL_SLICE, hash_spans, slices, text_bytes
 
 END_ID = 1
 POOL = 512  # examples to choose from
 CACHED_SPANS = 1 << 20
+ENCODED_AT_ONCE = 1 << 10  # spans; the tokenizer's answer takes some hundred times their size
 
 
 @dataclass(frozen=True)
@@ -71,16 +72,26 @@ class SpanTokenizer:
         return cls._loaded[path]
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known = np.zeros(0, np.uint64)  # hashes of the spans seen, in ascending order
+        self.entry = np.zeros(0, np.int32)  # the place of each one's ids
         self.first = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.int32)
 
-    def _learn(self, hashes: list[int], spans: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(spans, add_special_tokens=False)]
-        self.known.update(zip(hashes, range(len(self.first) - 1, len(self.first) - 1 + len(found))))
+    def _learn(self, hashes: np.ndarray, spans: list[str]) -> None:
+        """Remember the ids of new spans, whose hashes come in ascending order.
+
+        Plain arrays hold them, since a worker process keeps them for its next tasks, whatever those do.
+        """
+        found = []
+        for start in range(0, len(spans), ENCODED_AT_ONCE):
+            part = self.tokenizer.encode_batch_fast(spans[start : start + ENCODED_AT_ONCE], add_special_tokens=False)
+            found += [np.array(e.ids, np.int32) for e in part]
+        at = np.searchsorted(self.known, hashes)
+        self.entry = np.insert(self.entry, at, np.arange(len(self.known), len(self.known) + len(found), dtype=np.int32))
+        self.known = np.insert(self.known, at, hashes)
         ends = self.first[-1] + np.cumsum([len(ids) for ids in found])
         self.first = np.concatenate((self.first, ends))
-        self.ids = np.concatenate((self.ids, *(np.array(ids, np.int32) for ids in found)))
+        self.ids = np.concatenate((self.ids, *found))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and where each text starts in them (and, last, the end)."""
@@ -109,17 +120,16 @@ class SpanTokenizer:
         hashes, where, spans = np.unique(hash_spans(data, starts, lower=True), return_index=True, return_inverse=True)
         if len(self.known) > CACHED_SPANS:
             self._forget()
-        hashes = hashes.tolist()
-        new = [i for i, h in enumerate(hashes) if h not in self.known]
-        if new:
+        new = np.flatnonzero(np.searchsorted(self.known, hashes) == np.searchsorted(self.known, hashes, "right"))
+        if len(new):
             raw = data.tobytes()
             ends = np.append(starts[1:], len(data))
             at = where[new]
             self._learn(
-                [hashes[i] for i in new],
+                hashes[new],
                 [raw[a:b].decode("utf-8", "replace").strip(" \t\n\v\f\r") for a, b in zip(starts[at].tolist(), ends[at].tolist())],
             )
-        entry = np.array([self.known[h] for h in hashes])[spans]
+        entry = self.entry[np.searchsorted(self.known, hashes)][spans]
         lengths = self.first[entry + 1] - self.first[entry]
         ends = np.cumsum(lengths)
         ids = self.ids[np.repeat(self.first[entry] - ends + lengths, lengths) + np.arange(ends[-1])]
@@ -209,12 +219,13 @@ def _pack(path: str, limits: Limits, end_id: int) -> Callable:
         for batch in batches:
             for part in slices(batch, "text"):
                 id_type = part["id"].type
-                ids, first = tokenizer.encode(part["text"])
-                context = part["context"].to_pylist()
-                examples = [
-                    Example(doc, np.append(ids[a:b], np.int32(end_id)), max(n or 0, 0))
-                    for doc, a, b, n in zip(part["id"].to_pylist(), first[:-1].tolist(), first[1:].tolist(), context)
-                ]
+                examples = []
+                for some in slices(part, "text", SMALL_SLICE):
+                    ids, first = tokenizer.encode(some["text"])
+                    examples += [
+                        Example(doc, np.append(ids[a:b], np.int32(end_id)), max(n or 0, 0))
+                        for doc, a, b, n in zip(some["id"].to_pylist(), first[:-1].tolist(), first[1:].tolist(), some["context"].to_pylist())
+                    ]
                 for at in range(0, len(examples), POOL):
                     packer.add(examples[at : at + POOL])
                     while len(packer.pool) > POOL:

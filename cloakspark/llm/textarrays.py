@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 
 # Texts are worked on in slices of about this many bytes, so the arrays of a slice stay small.
 SLICE_BYTES = 1 << 21
+SMALL_SLICE = 1 << 19  # for steps that make many arrays of a slice, or keep some
 
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 _IS_SPACE = np.zeros(256, bool)
@@ -53,7 +54,7 @@ class _Powers:
     @classmethod
     def of(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(cls.up) < n:
-            size = max(n, SLICE_BYTES + 1)
+            size = 1 << n.bit_length()
             inverse = pow(_STEP, -1, 1 << 64)
             for name, base in (("up", _STEP), ("down", inverse)):
                 steps = np.full(size, base, np.uint64)

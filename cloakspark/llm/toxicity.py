@@ -249,7 +249,7 @@ def train_toxicity(sample: DataFrame, good_words: int = 6000, hard_words: int =
     return ToxicityModel(weights, offset, calibrate(best[held], labels[held]))
 
 
-def _score(model: ToxicityModel, keep_below: float | None, text: str) -> Callable:
+def _score(model: ToxicityModel, text: str, keep_below: float | None = None, helper: bool = False) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text, SLICE):
@@ -257,7 +257,8 @@ def _score(model: ToxicityModel, keep_below: float | None, text: str) -> Callabl
                 if keep_below is None:
                     yield pa.RecordBatch.from_arrays([part["id"], pa.array(score)], ["id", "score"])
                 else:
-                    yield part.drop_columns([text]).filter(pa.array(score < keep_below))
+                    kept = part.filter(pa.array(score < keep_below))
+                    yield kept.drop_columns([text]) if helper else kept
 
     return run
 
@@ -274,10 +275,12 @@ def score_toxicity(
     With ``keep_below``, the documents that score below it instead, with all their columns. Only the text is read, and
     all of it. A null text and one without words of four letters score as clean. Repeated rows are scored each.
     """
-    name = spare_name(docs, "words") if keep_below is not None else "text"
-    text = F.col(text_col).cast("string").alias(name)
+    text = F.col(text_col).cast("string")
     if keep_below is not None:
-        return docs.select("*", text).mapInArrow(_score(model, keep_below, name), docs.schema)
-    texts = docs.select(F.col(id_col).alias("id"), text)
+        if (text_col, "string") in docs.dtypes:  # sent to the tasks once, as texts are most of a row
+            return docs.mapInArrow(_score(model, text_col, keep_below), docs.schema)
+        name = spare_name(docs, "words")
+        return docs.select("*", text.alias(name)).mapInArrow(_score(model, name, keep_below, helper=True), docs.schema)
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     schema = T.StructType([texts.schema["id"], T.StructField("score", T.DoubleType())])
-    return texts.mapInArrow(_score(model, None, name), schema).withColumnRenamed("id", id_col)
+    return texts.mapInArrow(_score(model, "text"), schema).withColumnRenamed("id", id_col)

@@ -137,3 +137,13 @@ def test_filters_keep_columns_with_any_name(spark):
     kept = score_toxicity(docs, train_toxicity(labelled), keep_below=2.0)
     kept = drop_repeated_lines(drop_leaking(kept, spark.createDataFrame([(3,)], "doc_id int")))
     assert kept.columns == docs.columns and sorted(kept.collect()) == sorted(docs.collect())
+
+
+def test_toxicity_filter_sends_texts_once(spark):
+    """A text column goes to the tasks as it is; one of another type gets a copy as text, which is dropped again."""
+    model = train_toxicity(spark.createDataFrame([], "text string, label int"))
+    for kind, sent in (("string", 2), ("int", 3)):
+        docs = spark.createDataFrame([(1, 7), (2, None)], "doc_id int, text int").withColumn("text", F.col("text").cast(kind))
+        kept = score_toxicity(docs, model, keep_below=0.5)
+        assert kept._jdf.queryExecution().analyzed().children().apply(0).output().size() == sent
+        assert kept.schema == docs.schema and sorted(kept.collect()) == sorted(docs.collect())

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import json
 import os
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cloakspark.llm.packing import Limits, pack_documents
+from cloakspark.llm.packing import Limits, SpanTokenizer, pack_documents
 from cloakspark.llm.sharding import assign_shards
 from cloakspark.llm.tool_calls import link_tool_calls
 from cloakspark.llm.warc import derive_records, digest, page_text, write_records
@@ -57,6 +59,25 @@ def test_packing_round_trip(spark, tokenizer_path):
         assert ends[-1] <= 512 and len(places) <= 9 and sum(loss for *_, loss in places) <= 400
 
 
+def test_tokenizer_memory(tokenizer_path):
+    """A worker keeps the spans seen for its next tasks, so they must take little memory; and their ids stay right."""
+    tokenizer = SpanTokenizer(tokenizer_path)
+    texts = [" ".join(f"w{i:x}" for i in range(at, at + 1000)) for at in range(0, 60_000, 1000)]
+    tracemalloc.start()
+    try:
+        for text in texts:
+            tokenizer.encode(pa.array([text]))
+        kept = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert len(tokenizer.known) >= 60_000
+    assert kept < 60 * len(tokenizer.known)
+    again = pa.array([texts[7], None, f"{texts[3]} unseen {texts[50]}"])
+    ids, first = tokenizer.encode(again)
+    plain = [tokenizer.tokenizer.encode(t or "", add_special_tokens=False).ids for t in again.to_pylist()]
+    assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:])] == plain
+
+
 def test_packing_nothing(spark, tokenizer_path):
     assert pack_documents(spark.createDataFrame([], "doc_id int, text string"), tokenizer_path).count() == 0
 
